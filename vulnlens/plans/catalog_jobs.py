@@ -147,39 +147,48 @@ def replay_daily_refresh(spark: SparkSession, tables_dir: str, start: dt.date |
                          end: dt.date | None = None, out: str | None = None) -> DataFrame:
     """Replay the daily refreshes from ``start`` to ``end`` and report each day's change.
 
-    Each day's snapshot is built from the previous day's written snapshot
-    (the first day is a full rebuild), so the loop carries state through
-    storage, not through a growing lineage. Per day: ids, inserted,
-    replaced (different winning landing id) and unchanged.
+    The counting rows of every pull are flattened once and written by pull
+    date. Each day's snapshot is then the previous day's written snapshot
+    plus that day's rows (the first of the month, or the first day, is a
+    rebuild from all rows up to it), so the loop carries state through
+    storage rather than a growing lineage and reads only one day's rows.
+    Per day: ids, inserted, replaced (different winning landing id) and
+    unchanged, computed for all days in one final job.
     """
     nvd = _nvd(spark, tables_dir)
     if start is None or end is None:
         bounds = nvd.agg(F.min(F.to_date("pulled_at")).alias("s"), F.max(F.to_date("pulled_at")).alias("e")).first()
         start, end = start or bounds["s"], end or bounds["e"]
-    root = f"{out or run_folder(spark, 'nvd-replay')}/nvd_snapshot"
-    stats_root = f"{root}_changes"
+    folder = out or run_folder(spark, "nvd-replay")
+    rows_root, root = f"{folder}/counting_rows", f"{folder}/nvd_snapshot"
+    counted = snap.counting_rows(nvd, end + dt.timedelta(days=1)).withColumn("pull_date", F.to_date("pulled_at"))
+    counted.write.mode("overwrite").partitionBy("pull_date").parquet(rows_root)
+    rows = spark.read.parquet(rows_root)
     day = start
     while day <= end:
-        refresh_catalog(spark, nvd, root, day)
-        today = partitions.read_dated(spark, root, "snapshot_date", day).select("NVD_CVE_ID", "landing_id")
-        before_path = partitions.partition_path(root, "snapshot_date", day - dt.timedelta(days=1))
-        if day.day != 1 and partitions.path_exists(spark, before_path):
-            before = partitions.read_dated(spark, root, "snapshot_date", day - dt.timedelta(days=1)).select(
-                "NVD_CVE_ID", F.col("landing_id").alias("__before")
-            )
-            joined = today.join(before, "NVD_CVE_ID", "left")
+        if day == start or day.day == 1:
+            today = snap.keep_last(rows.where(F.col("pull_date") <= F.lit(day)).drop("pull_date"), "NVD_CVE_ID")
         else:
-            joined = today.withColumn("__before", F.lit(None).cast("bigint"))
-        change = joined.agg(
-            F.count(F.lit(1)).alias("cves"),
-            F.sum(F.when(F.col("__before").isNull(), 1).otherwise(0)).cast("bigint").alias("inserted"),
-            F.sum(F.when(F.col("__before").isNotNull() & (F.col("__before") != F.col("landing_id")), 1).otherwise(0))
-            .cast("bigint").alias("replaced"),
-            F.sum(F.when(F.col("__before") == F.col("landing_id"), 1).otherwise(0)).cast("bigint").alias("unchanged"),
-        )
-        partitions.write_dated(change, stats_root, "snapshot_date", day)
+            previous = partitions.read_dated(spark, root, "snapshot_date", day - dt.timedelta(days=1))
+            pulled = rows.where(F.col("pull_date") == F.lit(day)).drop("pull_date")
+            columns = list(snap.SNAPSHOT_ORDER)
+            today = snap.keep_last(previous.select(*columns).unionByName(pulled.select(*columns)), "NVD_CVE_ID")
+        partitions.write_dated(today.select(*snap.SNAPSHOT_ORDER), root, "snapshot_date", day)
         day += dt.timedelta(days=1)
-    return spark.read.parquet(stats_root).select("snapshot_date", "cves", "inserted", "replaced", "unchanged")
+
+    days = spark.read.parquet(root).select("NVD_CVE_ID", "landing_id", "snapshot_date")
+    before = days.select(
+        "NVD_CVE_ID", F.col("landing_id").alias("__before"),
+        F.date_add("snapshot_date", 1).alias("snapshot_date"), F.dayofmonth(F.date_add("snapshot_date", 1)).alias("__dom"),
+    ).where((F.col("__dom") != 1) & (F.col("snapshot_date") <= F.lit(end))).drop("__dom")
+    joined = days.join(before, ["NVD_CVE_ID", "snapshot_date"], "left")
+    return joined.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("cves"),
+        F.sum(F.when(F.col("__before").isNull(), 1).otherwise(0)).cast("bigint").alias("inserted"),
+        F.sum(F.when(F.col("__before").isNotNull() & (F.col("__before") != F.col("landing_id")), 1).otherwise(0))
+        .cast("bigint").alias("replaced"),
+        F.sum(F.when(F.col("__before") == F.col("landing_id"), 1).otherwise(0)).cast("bigint").alias("unchanged"),
+    )
 
 
 # --- MITRE -------------------------------------------------------------------
