@@ -6,6 +6,8 @@ drifting file fails loudly instead of silently changing column types.
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql.types import StructType
 
 _METRIC = (
@@ -15,7 +17,7 @@ _METRIC = (
 
 # One row per CVE record of an NVD API pull. ``cvssMetricV4`` is the key some
 # clients use for v4.0 metrics; it is read when present and NULL otherwise.
-NVD_RECORDS = StructType.fromDDL(
+_NVD_RECORDS_DDL = (
     "landing_id bigint, pulled_at timestamp_ntz, pull_kind string, start_index bigint,"
     " total_results bigint, page_pos int, cve_id string, source_identifier string,"
     " published string, last_modified string, vuln_status string,"
@@ -29,12 +31,12 @@ NVD_RECORDS = StructType.fromDDL(
 )
 
 # One row per file of a CVE record repository checkout.
-MITRE_FILES = StructType.fromDDL("path string, content binary, modified_at timestamp_ntz")
+_MITRE_FILES_DDL = ("path string, content binary, modified_at timestamp_ntz")
 
 _CVSS_OBJECT = "struct<version:string, vectorString:string>"
 
 # The fields of a CVE JSON 5.x record that the catalog uses.
-MITRE_RECORD = StructType.fromDDL(
+_MITRE_RECORD_DDL = (
     "cveMetadata struct<cveId:string, state:string, datePublished:string,"
     " dateUpdated:string, assignerShortName:string>,"
     " containers struct<cna:struct<"
@@ -46,68 +48,86 @@ MITRE_RECORD = StructType.fromDDL(
     f" cvssV3_0:{_CVSS_OBJECT}, cvssV2_0:{_CVSS_OBJECT}>>>>"
 )
 
-KEV_ENTRIES = StructType.fromDDL(
+_KEV_ENTRIES_DDL = (
     "cve_id string, catalog_version string, vendor_project string, product string,"
     " vulnerability_name string, date_added string, short_description string,"
     " required_action string, due_date string, known_ransomware_campaign_use string,"
     " notes string, cwes array<string>"
 )
 
-EPSS_SCORES = StructType.fromDDL(
+_EPSS_SCORES_DDL = (
     "cve string, data_date date, epss double, percentile double, model_version string"
 )
 
-EXPLOITDB_ROWS = StructType.fromDDL(
+_EXPLOITDB_ROWS_DDL = (
     "id bigint, file string, description string, date_published string, author string,"
     " type string, platform string, port int, verified int, codes string, tags string,"
     " aliases string"
 )
 
-MSF_MODULES = StructType.fromDDL(
+_MSF_MODULES_DDL = (
     "module_key string, name string, fullname string, module_type string, rank int,"
     " disclosure_date string, references array<string>, description string,"
     " authors array<string>, mod_time string"
 )
 
-POC_FILES = StructType.fromDDL("path string, content string")
+_POC_FILES_DDL = ("path string, content string")
 
-RCA_TREE = StructType.fromDDL("path string, type string, sha string, size bigint")
+_RCA_TREE_DDL = ("path string, type string, sha string, size bigint")
 
-NUCLEI_TEMPLATES = StructType.fromDDL(
+_NUCLEI_TEMPLATES_DDL = (
     "file_path string, template_id string,"
     " info struct<name:string, severity:string, description:string>"
 )
 
-VULNCHECK_KEV = StructType.fromDDL(
+_VULNCHECK_KEV_DDL = (
     "entry_id bigint, archive string, vendor_project string, product string,"
     " vulnerability_name string, cve array<string>, date_added string,"
     " xdb array<struct<xdb_id:string, xdb_url:string, exploit_type:string>>"
 )
 
-WATCHLIST = StructType.fromDDL(
+_WATCHLIST_DDL = (
     "watch_id bigint, team string, cve_text string, added_at timestamp_ntz"
 )
 
 # Raw documents of the feeds as their publishers serve them.
-KEV_DOCUMENT = StructType.fromDDL(
+_KEV_DOCUMENT_DDL = (
     "catalogVersion string,"
     " vulnerabilities array<struct<cveID:string, knownRansomwareCampaignUse:string>>"
 )
 METASPLOIT_DOCUMENT = "map<string, struct<references:array<string>>>"
-NUCLEI_LINE = StructType.fromDDL("ID string")
+_NUCLEI_LINE_DDL = ("ID string")
 VULNCHECK_DOCUMENT = "array<struct<cve:array<string>>>"
-PROJECT_ZERO_DOCUMENT = StructType.fromDDL("tree array<struct<path:string>>")
-
-LANDED = {
-    "nvd_records": NVD_RECORDS,
-    "mitre_files": MITRE_FILES,
-    "kev_entries": KEV_ENTRIES,
-    "epss_scores": EPSS_SCORES,
-    "exploitdb_rows": EXPLOITDB_ROWS,
-    "msf_modules": MSF_MODULES,
-    "poc_files": POC_FILES,
-    "rca_tree": RCA_TREE,
-    "nuclei_templates": NUCLEI_TEMPLATES,
-    "vulncheck_kev": VULNCHECK_KEV,
-    "watchlist": WATCHLIST,
+_PROJECT_ZERO_DOCUMENT_DDL = ("tree array<struct<path:string>>")
+
+_TABLES = {
+    "nvd_records": "NVD_RECORDS",
+    "mitre_files": "MITRE_FILES",
+    "kev_entries": "KEV_ENTRIES",
+    "epss_scores": "EPSS_SCORES",
+    "exploitdb_rows": "EXPLOITDB_ROWS",
+    "msf_modules": "MSF_MODULES",
+    "poc_files": "POC_FILES",
+    "rca_tree": "RCA_TREE",
+    "nuclei_templates": "NUCLEI_TEMPLATES",
+    "vulncheck_kev": "VULNCHECK_KEV",
+    "watchlist": "WATCHLIST",
 }
+
+
+@cache
+def _parsed(name: str) -> StructType:
+    return StructType.fromDDL(globals()[f"_{name}_DDL"])
+
+
+def landed(table: str) -> StructType:
+    """The declared schema of a landed table."""
+    return _parsed(_TABLES[table])
+
+
+def __getattr__(name: str) -> StructType:
+    # Schemas are parsed on first use: parsing needs an active Spark session,
+    # which Python workers importing this module do not have.
+    if f"_{name}_DDL" in globals():
+        return _parsed(name)
+    raise AttributeError(name)

@@ -17,4 +17,4 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     The schema is never inferred; columns the file lacks (for example an
     optional nested metric key) read as NULL.
     """
-    return spark.read.schema(schemas.LANDED[name]).parquet(landed_path(tables_dir, name))
+    return spark.read.schema(schemas.landed(name)).parquet(landed_path(tables_dir, name))
