@@ -53,6 +53,10 @@ def reconcile(sides: list[DataFrame], with_feeds: bool) -> DataFrame:
     stacked = sides[0]
     for side in sides[1:]:
         stacked = stacked.unionByName(side, allowMissingColumns=True)
+    if with_feeds:
+        wanted = {c: "int" for c in FLAG_COLUMNS} | {"EPSS": "double", "__epss_percentile": "double"}
+        missing = {c: F.lit(None).cast(t) for c, t in wanted.items() if c not in stacked.columns}
+        stacked = stacked.withColumns(missing) if missing else stacked
     aggs = [
         F.max_by("__nvd", "__nvd_landing").alias("__nvd"),
         F.max("__nvd_landing").alias("nvd_landing_id"),
