@@ -231,7 +231,7 @@ def publish_reports(spark: SparkSession, tables_dir: str, as_of: dt.date | None
 
 def normalised_id(column: str) -> F.Column:
     """Typed id with surrounding white space removed and letters upper-cased."""
-    return F.upper(F.trim(F.col(column)))
+    return F.upper(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
 
 
 def lookup_cves(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
