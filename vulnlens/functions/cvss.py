@@ -218,7 +218,7 @@ def severity_sql(score10: str, family: str) -> str:
 # --------------------------------------------------------------------------
 
 
-def with_vector_audit(df: DataFrame, vector: str, version: str, reason: str, metrics: str | None = None) -> DataFrame:
+def audit_steps(vector: str, version: str, reason: str, metrics: str | None = None) -> list[tuple[str, str]]:
     """Add ``reason``: why ``vector`` cannot be scored under ``version``; NULL when it can.
 
     Tests, first failing wins: no_vector (NULL or ''), unknown_version (the
@@ -229,13 +229,11 @@ def with_vector_audit(df: DataFrame, vector: str, version: str, reason: str, met
     """
     p = f"__{reason}_"
     fam = family_sql(version)
-    df = df.withColumns({
-        p + "fam": F.expr(fam),
-        p + "tokens": F.expr(
-            f"split(CASE WHEN ({fam}) = 2 THEN {vector} ELSE substring({vector}, 10) END, '/')"
-        ),
-    })
-    df = df.withColumn(p + "keys", F.expr(f"transform({p}tokens, t -> substring_index(t, ':', 1))"))
+    steps = [
+        (p + "fam", fam),
+        (p + "tokens", f"split(CASE WHEN ({fam}) = 2 THEN {vector} ELSE substring({vector}, 10) END, '/')"),
+        (p + "keys", f"transform({p}tokens, t -> substring_index(t, ':', 1))"),
+    ]
 
     def allowed(metrics_def):
         return f"forall({p}tokens, t -> t IN {sql_in(_allowed_tokens(metrics_def))})"
@@ -256,17 +254,32 @@ def with_vector_audit(df: DataFrame, vector: str, version: str, reason: str, met
         f" WHEN CASE WHEN {f} = 4 THEN {lacks(V4_MANDATORY)} WHEN {f} = 3 THEN {lacks(V3_MANDATORY)}"
         f" ELSE {lacks(V2_MANDATORY)} END THEN 'missing_metric' END"
     )
-    df = df.withColumn(reason, F.expr(sql))
+    steps.append((reason, sql))
     if metrics:
         # The guard keeps map_from_arrays away from vectors with repeated metrics.
-        df = df.withColumn(
+        steps.append((
             metrics,
-            F.expr(
-                f"CASE WHEN {reason} IS NULL THEN map_from_arrays({p}keys,"
-                f" transform({p}tokens, t -> substring(t, length(substring_index(t, ':', 1)) + 2))) END"
-            ),
-        )
-    return df.drop(p + "fam", p + "tokens", p + "keys")
+            f"CASE WHEN {reason} IS NULL THEN map_from_arrays({p}keys,"
+            f" transform({p}tokens, t -> substring(t, length(substring_index(t, ':', 1)) + 2))) END",
+        ))
+    return steps
+
+
+def apply_steps(df: DataFrame, steps: list[tuple[str, str]]) -> DataFrame:
+    """Add every (name, SQL) step in one projection and drop the temporary ``__`` columns.
+
+    Later steps refer to earlier ones by name (lateral column aliases), so
+    the whole chain is analysed once; Catalyst splits it into the stacked
+    projections it needs, and each intermediate value is computed once.
+    """
+    out = df.selectExpr("*", *[f"{sql} AS `{name}`" for name, sql in steps])
+    temporary = [name for name, _ in steps if name.startswith("__")]
+    return out.drop(*temporary) if temporary else out
+
+
+def with_vector_audit(df: DataFrame, vector: str, version: str, reason: str, metrics: str | None = None) -> DataFrame:
+    """Add ``reason`` (and optionally ``metrics``) as ``audit_steps`` defines them."""
+    return apply_steps(df, audit_steps(vector, version, reason, metrics))
 
 
 # --------------------------------------------------------------------------
@@ -413,7 +426,7 @@ def _v4_macro_array_sql() -> str:
 _V4_NAMES = ["AV", "AC", "AT", "PR", "UI", "VC", "VI", "VA", "SC", "SI", "SA"]
 
 
-def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
+def cvss4_steps(map_col: str, out_col: str) -> list[tuple[str, str]]:
     """Add ``out_col``: the v4.0 score in tenths of the metric map in ``map_col``.
 
     Modified metrics override base ones unless X; E defaults to A and CR, IR,
@@ -431,7 +444,7 @@ def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
         eff[p + k] = f"CASE WHEN {m}['{k}'] IS NULL OR {m}['{k}'] = 'X' THEN '{default}' ELSE {m}['{k}'] END"
     eff[p + "MSI"] = f"{m}['MSI']"
     eff[p + "MSA"] = f"{m}['MSA']"
-    df = df.withColumns({k: F.expr(v) for k, v in eff.items()})
+    steps = list(eff.items())
     e = {k: p + k for k in _V4_NAMES + ["CR", "IR", "AR", "E", "MSI", "MSA"]}
 
     # Stage 2: equivalence classes and severity levels.
@@ -451,7 +464,7 @@ def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
     }
     for k in V4_LEVELS:
         stage2[p + "lv_" + k] = f"{sql_map(V4_LEVELS[k])}[{e[k]}]"
-    df = df.withColumns({k: F.expr(v) for k, v in stage2.items()})
+    steps += list(stage2.items())
     eq1, eq2, eq3, eq4, eq5, eq6 = (f"{p}eq{i}" for i in range(1, 7))
     level = {k: p + "lv_" + k for k in V4_LEVELS}
 
@@ -459,7 +472,7 @@ def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
     # severity distances and class depths.
     eq36 = f"({eq3} * 10 + {eq6})"
     index = f"({eq1} * 108 + {eq2} * 54 + {eq3} * 18 + {eq4} * 6 + {eq5} * 2 + {eq6} + 1)"
-    df = df.withColumn(p + "macro", F.expr(f"element_at({_v4_macro_array_sql()}, {index})"))
+    steps.append((p + "macro", f"element_at({_v4_macro_array_sql()}, {index})"))
     stage3 = {
         p + "value": f"{p}macro.value",
         p + "low1": f"{p}macro.low1",
@@ -480,7 +493,7 @@ def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
         p + "depth36": f"{_by_class_sql(eq36, {a * 10 + b: d for (a, b), d in V4_DEPTH['eq3eq6'].items()})} * 0.1D",
         p + "depth4": f"{_by_class_sql(eq4, V4_DEPTH['eq4'])} * 0.1D",
     }
-    df = df.withColumns({k: F.expr(v) for k, v in stage3.items()})
+    steps += list(stage3.items())
     c = {k.removeprefix(p): k for k in stage3}
     value = c["value"]
 
@@ -500,17 +513,20 @@ def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
         part5,
     ])
     count = " + ".join(exists(c[k]) for k in ("low1", "low2", "low36", "low4", "low5"))
-    df = df.withColumns({p + "parts": F.expr(parts), p + "count": F.expr(count)})
+    steps += [(p + "parts", parts), (p + "count", count)]
     mean = f"(CASE WHEN {p}count = 0 THEN 0.0D ELSE {p}parts / {p}count END)"
     adjusted = f"least(greatest({value} - {mean}, 0.0D), 10.0D)"
-    df = df.withColumn(
+    steps.append((
         out_col,
-        F.expr(
-            f"CASE WHEN {m} IS NULL OR {value} IS NULL THEN NULL WHEN {p}zero THEN 0L"
-            f" ELSE CAST(floor({adjusted} * 10.0D + 0.5D) AS BIGINT) END"
-        ),
-    )
-    return df.drop(*[col for col in df.columns if col.startswith(p)])
+        f"CASE WHEN {m} IS NULL OR {value} IS NULL THEN NULL WHEN {p}zero THEN 0L"
+        f" ELSE CAST(floor({adjusted} * 10.0D + 0.5D) AS BIGINT) END",
+    ))
+    return steps
+
+
+def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the v4.0 score in tenths of the metric map in ``map_col``."""
+    return apply_steps(df, cvss4_steps(map_col, out_col))
 
 
 # --------------------------------------------------------------------------
@@ -530,29 +546,27 @@ def with_vector_scores(
     that fail get NULL score and severity; nothing fails the job.
     """
     p = f"__{out_prefix}"
-    df = with_vector_audit(df, vector, version, out_prefix + "reason", metrics=p + "m")
-    df = df.withColumn(p + "family", F.expr(family_sql(version)))
     fam, m = p + "family", p + "m"
-    df = df.withColumns({
-        p + "m4": F.expr(f"CASE WHEN {fam} = 4 THEN {m} END"),
-        p + "m3": F.expr(f"CASE WHEN {fam} = 3 THEN {m} END"),
-        p + "m2": F.expr(f"CASE WHEN {fam} = 2 THEN {m} END"),
-    })
-    df = with_cvss4_score10(df, p + "m4", p + "s4")
-    df = df.withColumns({p + "b3": F.expr(cvss3_base10_sql(p + "m3")), p + "b2": F.expr(cvss2_base10_sql(p + "m2"))})
+    steps = audit_steps(vector, version, out_prefix + "reason", metrics=m)
+    steps += [
+        (fam, family_sql(version)),
+        (p + "m4", f"CASE WHEN {fam} = 4 THEN {m} END"),
+        (p + "m3", f"CASE WHEN {fam} = 3 THEN {m} END"),
+        (p + "m2", f"CASE WHEN {fam} = 2 THEN {m} END"),
+    ]
+    steps += cvss4_steps(p + "m4", p + "s4")
+    steps += [(p + "b3", cvss3_base10_sql(p + "m3")), (p + "b2", cvss2_base10_sql(p + "m2"))]
     if temporal:
         s3 = cvss3_temporal10_sql(p + "m3", p + "b3")
         s2 = cvss2_temporal10_sql(p + "m2", p + "b2")
     else:
         s3, s2 = p + "b3", p + "b2"
-    df = df.withColumn(
-        p + "score10", F.expr(f"CASE WHEN {fam} = 4 THEN {p}s4 WHEN {fam} = 3 THEN {s3} WHEN {fam} = 2 THEN {s2} END")
-    )
-    df = df.withColumns({
-        out_prefix + "score": F.expr(f"CAST({p}score10 AS DOUBLE) / 10.0D"),
-        out_prefix + "severity": F.expr(severity_sql(p + "score10", fam)),
-    })
-    return df.drop(*[c for c in df.columns if c.startswith(p)])
+    steps += [
+        (p + "score10", f"CASE WHEN {fam} = 4 THEN {p}s4 WHEN {fam} = 3 THEN {s3} WHEN {fam} = 2 THEN {s2} END"),
+        (out_prefix + "score", f"CAST({p}score10 AS DOUBLE) / 10.0D"),
+        (out_prefix + "severity", severity_sql(p + "score10", fam)),
+    ]
+    return apply_steps(df, steps)
 
 
 def idiv_col(a, b: int):

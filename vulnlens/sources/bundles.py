@@ -4,35 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType
 
 from vulnlens import schemas
-
-CORRUPT = "_corrupt_record"
+from vulnlens.operators.mitre import single_json_value
 
 
 def read_year_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per array element of every readable ``<year>.json`` bundle in ``folder``.
 
-    A bundle is one JSON array. Empty arrays add nothing; a truncated or
-    otherwise unreadable bundle is dropped whole (it parses as a single
-    corrupt record) and never fails the job; a missing bundle simply adds
-    nothing. ``year`` comes from the bundle's file name.
+    A bundle is one JSON array. Each file is read whole and kept only when
+    its text is exactly one JSON value; empty arrays add nothing, and a
+    truncated or otherwise unreadable bundle is dropped whole without
+    failing the job. ``year`` comes from the bundle's file name.
     """
-    schema = StructType([*schemas.MITRE_RECORD.fields, StructField(CORRUPT, StringType())])
-    raw = (
-        spark.read.schema(schema)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("pathGlobFilter", "*.json")
-        .json(folder)
-        .select("*", F.col("_metadata.file_path").alias("__file"))
+    files = (
+        spark.read.option("pathGlobFilter", "*.json")
+        .text(folder, wholetext=True)
+        .select("value", F.col("_metadata.file_path").alias("__file"))
     )
-    rows = raw.where(F.col(CORRUPT).isNull())
+    readable = files.where(single_json_value("value"))
     year = F.regexp_extract("__file", r"([0-9]{4})\.json$", 1).cast("int")
-    return rows.select(
-        year.alias("year"),
-        F.col("cveMetadata.cveId").alias("cve_id"),
-        F.col("cveMetadata.state").alias("state"),
+    records = readable.select(
+        year.alias("year"), F.explode(F.from_json("value", ArrayType(schemas.MITRE_RECORD))).alias("r")
     )
+    return records.select("year", F.col("r.cveMetadata.cveId").alias("cve_id"), F.col("r.cveMetadata.state").alias("state"))
