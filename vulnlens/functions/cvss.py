@@ -574,3 +574,35 @@ def idiv_col(a, b: int):
     from pyspark.sql import functions as F
 
     return F.call_function("div", a, F.lit(b).cast("bigint"))
+
+
+def with_both_scores(df: DataFrame, vector: str, version: str) -> DataFrame:
+    """Score ``vector`` as a base vector and as a temporal vector in one pass.
+
+    Adds ``base_reason``, ``base_score``, ``base_severity`` (base equations)
+    and ``temporal_score``, ``temporal_severity`` (v2 and v3 temporal
+    equations over the vector's own E, RL and RC; v4 scores the whole
+    vector either way). The audit and the v4 work are shared.
+    """
+    p = "__both_"
+    fam, m = p + "family", p + "m"
+    steps = audit_steps(vector, version, "base_reason", metrics=m)
+    steps += [
+        (fam, family_sql(version)),
+        (p + "m4", f"CASE WHEN {fam} = 4 THEN {m} END"),
+        (p + "m3", f"CASE WHEN {fam} = 3 THEN {m} END"),
+        (p + "m2", f"CASE WHEN {fam} = 2 THEN {m} END"),
+    ]
+    steps += cvss4_steps(p + "m4", p + "s4")
+    steps += [(p + "b3", cvss3_base10_sql(p + "m3")), (p + "b2", cvss2_base10_sql(p + "m2"))]
+    t3 = cvss3_temporal10_sql(p + "m3", p + "b3")
+    t2 = cvss2_temporal10_sql(p + "m2", p + "b2")
+    steps += [
+        (p + "base10", f"CASE WHEN {fam} = 4 THEN {p}s4 WHEN {fam} = 3 THEN {p}b3 WHEN {fam} = 2 THEN {p}b2 END"),
+        (p + "temporal10", f"CASE WHEN {fam} = 4 THEN {p}s4 WHEN {fam} = 3 THEN {t3} WHEN {fam} = 2 THEN {t2} END"),
+        ("base_score", f"CAST({p}base10 AS DOUBLE) / 10.0D"),
+        ("base_severity", severity_sql(p + "base10", fam)),
+        ("temporal_score", f"CAST({p}temporal10 AS DOUBLE) / 10.0D"),
+        ("temporal_severity", severity_sql(p + "temporal10", fam)),
+    ]
+    return apply_steps(df, steps)

@@ -46,12 +46,26 @@ def apply_rules(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
 def score(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Base score of the stripped vector and temporal score of the temporal vector.
 
-    As coded, the base score was taken of the vector after the character
-    edit too, which is exactly ``stripped_vector`` in that mode.
+    Each distinct (vector, version) pair is scored once, in both modes, and
+    the scores are joined back: the scoring work grows with the number of
+    distinct vectors rather than CVEs, and the scoring stage reads the same
+    two-column input in every plan, so its generated code is compiled once
+    per executor JVM. Adaptive execution broadcasts the scored pairs when
+    they are small. As coded, the base score was taken of the vector after
+    the character edit, which is exactly ``stripped_vector`` in that mode.
     """
-    df = cvss.with_vector_scores(df, "stripped_vector", "cvss_version_used", "base_", temporal=False)
-    df = cvss.with_vector_scores(df, "temporal_vector", "cvss_version_used", "temporal_", temporal=True)
-    return df
+    vectors = df.select(F.col("stripped_vector").alias("vector"), F.col("cvss_version_used").alias("version"))
+    vectors = vectors.unionByName(
+        df.select(F.col("temporal_vector").alias("vector"), F.col("cvss_version_used").alias("version")))
+    pairs = vectors.where(F.col("vector").isNotNull() & F.col("version").isNotNull()).distinct()
+    scored = cvss.with_both_scores(pairs, "vector", "version")
+    base = scored.select(
+        F.col("vector").alias("__bv"), F.col("version").alias("__bver"), "base_score", "base_severity")
+    temporal = scored.select(
+        F.col("vector").alias("__tv"), F.col("version").alias("__tver"), "temporal_score", "temporal_severity")
+    out = df.join(base, (F.col("stripped_vector") == F.col("__bv")) & (F.col("cvss_version_used") == F.col("__bver")), "left")
+    out = out.join(temporal, (F.col("temporal_vector") == F.col("__tv")) & (F.col("cvss_version_used") == F.col("__tver")), "left")
+    return out.drop("__bv", "__bver", "__tv", "__tver")
 
 
 def full_report(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame,
