@@ -13,7 +13,7 @@ from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import snapshot as snap
 from vulnlens.plans import catalog_jobs, feed_jobs, inputs, rescore, run
 from vulnlens.policy import AS_CODED_POLICY, DEFAULT_POLICY, Policy
-from vulnlens.session import run_folder
+from vulnlens.session import materialize, run_folder
 from vulnlens.sinks import partitions
 from vulnlens.sources import feeds
 from vulnlens.sources.landed import read_landed
@@ -40,8 +40,9 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
 
 def report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
            policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full report as one lazy plan (no snapshots written)."""
-    return rescore.score(ruled(spark, tables_dir, as_of, policy), policy).select(*rescore.FULL_COLUMNS)
+    """The full report (no snapshots written); the ruled table is materialized once before scoring."""
+    rows = materialize(ruled(spark, tables_dir, as_of, policy))
+    return rescore.score(rows, policy).select(*rescore.FULL_COLUMNS)
 
 
 def enrich_with_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from vulnlens.operators import catalog, rules
 from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import nvd as nvd_ops
 from vulnlens.policy import DEFAULT_POLICY, Policy
+from vulnlens.session import materialize
 
 TRIAGE_COLUMNS = (
     "CVE_ID", "base_severity", "base_score", "temporal_severity", "temporal_score", "exploit_maturity",
@@ -70,9 +71,13 @@ def score(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def full_report(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame,
                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full report: catalog, feeds, rule outputs and scores, one row per CVE id."""
+    """The full report: catalog, feeds, rule outputs and scores, one row per CVE id.
+
+    The ruled table is materialized once before scoring, which reads it
+    three times (two vector projections and the join back).
+    """
     enriched = catalog.enrich_with_feeds(snapshot, mitre_flat, feed_rows)
-    scored = score(apply_rules(enriched, policy), policy)
+    scored = score(materialize(apply_rules(enriched, policy)), policy)
     return scored.select(*FULL_COLUMNS)
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,11 +38,23 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="vulnlens-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where a plan would otherwise be evaluated several times (a table
+    joined back to an aggregate of itself): the upstream work runs once and
+    the lineage is cut, so a lost executor does not recompute it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one run's outputs."""
     folder = f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
