@@ -85,3 +85,12 @@ def test_as_coded_never_assigns_official_fix(spark, tiny):
     assert coded.where(F.col("RL").isin("RL:O", "RL:OF")).count() == 0
     intended = report_jobs.ruled(spark, tiny, AS_OF)
     assert intended.where(F.col("RL").isin("RL:O", "RL:OF")).count() > 0
+
+
+def test_severity_transitions_add_up(spark, tiny):
+    moves = report_jobs.severity_transitions(spark, tiny).collect()
+    counts = {(r.kind, r.severity): r.rows for r in report_jobs.severity_counts(spark, tiny).collect()}
+    total = sum(r.rows for r in moves)
+    assert total == sum(v for (k, _), v in counts.items() if k == "base")
+    for sev in {r.base_severity for r in moves}:
+        assert sum(r.rows for r in moves if r.base_severity == sev) == counts[("base", sev)]

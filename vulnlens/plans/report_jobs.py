@@ -132,6 +132,12 @@ def severity_shift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rescore.severity_shift(rep, by=("year",)).select("year", "severity", "before", "after", "pct_change")
 
 
+def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many CVEs move from each base severity to each temporal severity (NULL is its own group)."""
+    rep = report(spark, tables_dir)
+    return rep.groupBy("base_severity", "temporal_severity").agg(F.count(F.lit(1)).alias("rows"))
+
+
 # --- the daily run ---------------------------------------------------------------
 
 def run_daily(spark: SparkSession, tables_dir: str, as_of: dt.date, out: str,
