@@ -97,10 +97,6 @@ def scanned_records(records: DataFrame) -> DataFrame:
 
 # --- field extraction -------------------------------------------------------
 
-def cna(field: str) -> Column:
-    return F.col(f"record.containers.cna.{field}")
-
-
 def first_metric_element() -> Column:
     """The first metrics element holding any CVSS version object."""
     return F.expr(

@@ -21,11 +21,6 @@ def arrival(df: DataFrame | None = None) -> Column:
     return (F.col("start_index") + F.col("page_pos")).cast("bigint")
 
 
-def arrival_order() -> Column:
-    """The total arrival order of landed records: (pulled_at, arrival, landing_id)."""
-    return F.struct(F.col("pulled_at"), arrival().alias("arrival"), F.col("landing_id"))
-
-
 def _metric_lists(policy: Policy) -> list[str]:
     if policy.as_coded:
         # The historical job looked for v4 metrics under ``cvssMetricV4`` only.

@@ -227,11 +227,7 @@ def compact_by_year(records: DataFrame, root: str) -> DataFrame:
         .partitionBy("year")
         .parquet(root)
     )
-    return spark_of(records).read.parquet(root).groupBy("year").agg(F.count(F.lit(1)).alias("files"))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return records.sparkSession.read.parquet(root).groupBy("year").agg(F.count(F.lit(1)).alias("files"))
 
 
 def compact_mitre_by_year(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

@@ -97,10 +97,6 @@ def exploit_feeds_load(spark: SparkSession, tables_dir: str, as_of: dt.date | No
     return inputs.exploit_feeds(src, as_of, policy)
 
 
-SOURCES = ("nvd", "mitre", "kev", "epss", "exploitdb", "metasploit", "github_poc", "project_zero", "nuclei",
-           "vulncheck")
-
-
 def feed_health_table(spark: SparkSession, src: inputs.Sources, as_of: dt.date, include_catalogs: bool = True,
                       nvd_ids: DataFrame | None = None, mitre_ids: DataFrame | None = None) -> DataFrame:
     """Per source: distinct ids, data date, is_empty and is_current (one row even when empty).

@@ -144,7 +144,8 @@ def run_daily(spark: SparkSession, tables_dir: str, as_of: dt.date, out: str,
               policy: Policy = DEFAULT_POLICY) -> dict[str, str]:
     """The whole daily job for ``as_of``; returns the paths it wrote.
 
-    1. MITRE file audit, per-year compaction and dated MITRE snapshot.
+    1. MITRE file audit, then the accepted records (parsed once) compacted
+       by year and flattened into the dated MITRE snapshot.
     2. NVD refresh: yesterday's snapshot plus today's pulls, or a rebuild.
     3. Feed health over all ten sources; any empty source fails the run.
     4. The full report, computed once, written; the triage report is
@@ -164,7 +165,8 @@ def run_daily(spark: SparkSession, tables_dir: str, as_of: dt.date, out: str,
         "triage_report": f"{out}/triage_report",
     }
     partitions.write_dated(mitre_ops.validate_files(src.mitre_files), paths["mitre_audit"], "audit_date", as_of)
-    records = mitre_ops.accepted_records(src.mitre_files)
+    # Parsed once; the compaction and the snapshot both read the checkpointed records.
+    records = materialize(mitre_ops.accepted_records(src.mitre_files))
     catalog_jobs.compact_by_year(records, paths["mitre_by_year"])
     catalog_jobs.write_mitre_snapshot(spark, records, paths["mitre_snapshot"], as_of)
     mitre_flat = partitions.read_dated(spark, paths["mitre_snapshot"], "snapshot_date", as_of)
