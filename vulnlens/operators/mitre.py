@@ -71,8 +71,9 @@ def validate_files(files: DataFrame) -> DataFrame:
 def accepted_records(files: DataFrame, root: str = "cves") -> DataFrame:
     """Record files under a year folder that are UTF-8 and one JSON object, parsed.
 
-    Adds ``year`` (the folder as an integer) and ``record`` (the parsed
-    fields of ``schemas.MITRE_RECORD``); keeps ``path`` and ``modified_at``.
+    Adds ``year`` (the folder as an integer), ``record`` (the parsed fields
+    of ``schemas.MITRE_RECORD``) and ``text`` (the record as written); keeps
+    ``path`` and ``modified_at``. Unused columns are pruned by the optimizer.
     """
     under_year = files.where(F.col("path").rlike(record_path_pattern(root)))
     decoded = under_year.where(utf8_ok()).withColumn("__text", text())
@@ -83,6 +84,7 @@ def accepted_records(files: DataFrame, root: str = "cves") -> DataFrame:
         year.alias("year"),
         "modified_at",
         F.from_json("__text", schemas.MITRE_RECORD).alias("record"),
+        F.col("__text").alias("text"),
     )
 
 

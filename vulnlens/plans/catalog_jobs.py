@@ -212,14 +212,14 @@ def validate_mitre_files(spark: SparkSession, tables_dir: str, as_of: dt.date |
 
 
 def compact_by_year(records: DataFrame, root: str) -> DataFrame:
-    """Rewrite accepted records as one dataset per year folder; per-year counts read back.
+    """Rewrite accepted records, as written, as one dataset per year folder; per-year counts read back.
 
     Rows are rebalanced by year before the write, so each year lands in few
     files while a year holding a large share of all records is still split
     across tasks. Dynamic partition overwrite makes a rerun replace, never
     append.
     """
-    body = records.select("path", "year", F.to_json("record").alias("record_json"))
+    body = records.select("path", "year", F.col("text").alias("record_json"))
     (
         body.hint("rebalance", "year")
         .write.mode("overwrite")
