@@ -21,6 +21,10 @@ def job(name):
 
 
 def norm(value):
+    if isinstance(value, dict):
+        return tuple(sorted((k, norm(v)) for k, v in value.items()))
+    if isinstance(value, list):
+        return tuple(norm(v) for v in value)
     if isinstance(value, float):
         return round(value, 9)
     if isinstance(value, (dt.datetime, dt.date)):
