@@ -4,8 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vulnlens.llm.decontamination import judge_contamination
+from vulnlens.llm.mixing import plan_mix
 from vulnlens.llm.near_duplicates import near_duplicate_classes
+from vulnlens.llm.quality import judge_quality
 from vulnlens.llm.tables import read_table
+from vulnlens.llm.tokens import token_digests, write_token_files
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all ``documents``, write them as addressable token files, and digest each document from the files."""
+    return token_digests(write_token_files(read_table(spark, tables_dir, "documents")))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge all ``documents`` by text statistics and by lines that other documents of their source repeat."""
+    return judge_quality(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan how many words of each of the ``documents`` a curriculum over their sources takes."""
+    return plan_mix(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark those of all ``documents`` that hold a passage of the ``benchmark``."""
+    return judge_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
