@@ -6,9 +6,10 @@ Their ``BITS`` low bits, packed as bit planes, are its signature; bands of
 the similarity by bit counts, corrected for low bits that agree by chance, and
 pairs near or above the threshold are confirmed on their full shingle sets.
 
-Work stays linear in a group of copies: equal sets count as one class, each
-class is first compared with the least class of its buckets only, and what this
-links needs no further comparison. Only buckets that still hold unlinked classes
+Work stays linear in a group of copies: equal sets count as one class, and the
+least class of a bucket is its hub. Each class is first compared with the few hubs
+that share most of its buckets only, and what this links needs no further
+comparison. Only buckets that still hold unlinked classes
 are compared in full, in tiles of bounded size, so no link between different
 texts is lost to a cap.
 """
@@ -28,11 +29,13 @@ from vulnlens.llm.tables import saved
 
 SIMILARITY_PERCENT = 75
 HASHES = 320
-BITS = 2
+BITS = 4
 # A pair at the threshold shares no band of six minima, out of 53, with a chance of 3e-5.
 ROWS = 6
-# The estimate's standard deviation is 0.03 at the threshold; pairs within five of them are confirmed exactly.
-MARGIN = 0.15
+# The estimate's standard deviation is 0.025 at the threshold; pairs within four of them are confirmed exactly.
+MARGIN = 0.1
+# Hubs with which a class is compared before any other.
+FIRST_HUBS = 3
 TILE_ROWS = 2048
 GROUP_ROWS = 20_000
 
@@ -118,14 +121,14 @@ def _tile_pairs(table: pa.Table) -> pa.Table:
     """
     table = table.combine_chunks().sort_by([("tile", "ascending")])
     tile, doc, root, side = (table[c].to_numpy() for c in ("tile", "id", "root", "side"))
-    hub, crossing, signatures = table["hub"].to_numpy(), table["crossing"].to_numpy(), _matrix(table["signature"])
+    crossing, signatures = table["crossing"].to_numpy(), _matrix(table["signature"])
     his, los, step = [], [], 1
     while step < len(tile):
         same = np.flatnonzero(tile[step:] == tile[:-step])
         if not len(same):
             break
         a, b = same, same + step
-        open_ = (root[a] != root[b]) & (doc[a] != hub[a]) & (doc[b] != hub[b]) & (~crossing[a] | (side[a] != side[b]))
+        open_ = (root[a] != root[b]) & (~crossing[a] | (side[a] != side[b]))
         a, b = a[open_], b[open_]
         near = estimate(signatures[a], signatures[b]) >= SIMILARITY_PERCENT / 100 - MARGIN
         his.append(np.maximum(doc[a[near]], doc[b[near]]))
@@ -171,8 +174,7 @@ def _tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     hub_root = roots.select(F.col("id").alias("hub"), F.col("root").alias("hub_root"))
     placed = placed.join(hub_root, "hub", "left").withColumn(
         "head", F.col("root") == F.coalesce("hub_root", "hub")).drop("hub_root")
-    sizes = placed.groupBy("key").agg(F.sum(F.col("head").cast("long")).alias("n_head"), F.count("*").alias("n")).where(
-        "n > n_head AND n > 2")
+    sizes = placed.groupBy("key").agg(F.sum(F.col("head").cast("long")).alias("n_head"), F.count("*").alias("n")).where("n > n_head")
     sizes = sizes.select("key", F.ceil(F.col("n_head") / TILE_ROWS).alias("heads"),
                          F.ceil((F.col("n") - F.col("n_head")) / TILE_ROWS).alias("rests"))
     block = F.pmod(F.xxhash64("id"), F.when(F.col("head"), F.col("heads")).otherwise(F.col("rests")))
@@ -185,7 +187,7 @@ def _tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
                          lambda i: F.struct(F.xxhash64("key", F.lit(1), F.least(i, "block"), F.greatest(i, "block")).alias("tile"),
                                             (i != F.col("block")).alias("crossing"), F.col("block").alias("side")))
     every = F.when(F.col("head"), across).otherwise(F.concat(across, within))
-    return dealt.select("id", "root", "hub", F.inline(every))
+    return dealt.select("id", "root", F.inline(every))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -209,7 +211,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").drop("last")
     members = saved(members.join(hubs, "key"), "members")
     signed = keyed.select("id", "signature")
-    stars = members.where("id > hub").select(F.col("id").alias("hi"), F.col("hub").alias("lo")).distinct()
+    shared = members.where("id > hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+    nearest = F.sort_array(F.collect_list(F.struct("n", "hub")), asc=False)
+    stars = shared.groupBy(F.col("id").alias("hi")).agg(F.slice(nearest, 1, FIRST_HUBS).alias("hubs")).select("hi", F.explode("hubs.hub").alias("lo"))
     likely = (
         stars.join(signed.toDF("hi", "sig_hi"), "hi").join(signed.toDF("lo", "sig_lo"), "lo")
         .mapInArrow(_likely, "hi long, lo long")
