@@ -137,5 +137,6 @@ def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     """The rows of ``docs``, with all their columns, that the quality rules keep."""
-    verdicts = judge_quality(docs, host).where("kept").select("doc_id").distinct()
+    # Written first: a filter on the verdict would move into the scan and work out the statistics many times over.
+    verdicts = saved(judge_quality(docs, host).select("doc_id", "kept"), "verdicts").where("kept").select("doc_id").distinct()
     return docs.join(verdicts, "doc_id", "left_semi")
