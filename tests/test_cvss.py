@@ -185,3 +185,9 @@ def test_macrovector_table_shape():
             if lower in table and not (pos == 5 and key[2] != lower[2]):
                 assert table[lower] <= value or pos in (2, 5), (key, lower)
     assert F is not None
+
+
+def test_v4_ties_round_up(spark):
+    """Scores whose exact value lies half way between two tenths."""
+    vector = "CVSS:4.0/AV:N/AC:L/AT:N/PR:N/UI:N/VC:H/VI:H/VA:H/SC:H/SI:H/SA:L/E:U"
+    assert score(spark, [(vector, "4.0")], temporal=True)[(vector, "4.0")][0] == 9.1

@@ -516,10 +516,12 @@ def cvss4_steps(map_col: str, out_col: str) -> list[tuple[str, str]]:
     steps += [(p + "parts", parts), (p + "count", count)]
     mean = f"(CASE WHEN {p}count = 0 THEN 0.0D ELSE {p}parts / {p}count END)"
     adjusted = f"least(greatest({value} - {mean}, 0.0D), 10.0D)"
+    # A tie may come out a little low in doubles. Exact results that are no tie
+    # differ from one by more than 1e-6, so this moves ties only.
     steps.append((
         out_col,
         f"CASE WHEN {m} IS NULL OR {value} IS NULL THEN NULL WHEN {p}zero THEN 0L"
-        f" ELSE CAST(floor({adjusted} * 10.0D + 0.5D) AS BIGINT) END",
+        f" ELSE CAST(floor({adjusted} * 10.0D + 0.5D + 1e-9D) AS BIGINT) END",
     ))
     return steps
 

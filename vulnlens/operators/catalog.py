@@ -1,7 +1,7 @@
 """Reconcile the NVD and MITRE catalogs and attach the exploit feeds.
 
-The reference joins chain nine full outer joins on the CVE id. Here every
-side is reduced to rows keyed by ``CVE_ID``, stacked with ``unionByName``
+Nine full outer joins on the CVE id would shuffle every side again and again.
+Here every side is reduced to rows keyed by ``CVE_ID``, stacked with ``unionByName``
 and reduced by one ``groupBy``: a single shuffle whose partial aggregation
 also removes repeated feed rows before they move. Payload columns travel as
 structs and are picked with ``max_by``/``min_by``, so each side contributes
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import nvd as nvd_ops
+from vulnlens.policy import DEFAULT_POLICY, Policy
 from vulnlens.sources import feeds as feed_src
 
 FLAG_COLUMNS = (
@@ -43,7 +44,7 @@ def mitre_side(flat: DataFrame) -> DataFrame:
     )
 
 
-def reconcile(sides: list[DataFrame], with_feeds: bool) -> DataFrame:
+def reconcile(sides: list[DataFrame], with_feeds: bool, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Reduce the stacked sides to one row per CVE_ID.
 
     The NVD row is the only one per id; of several MITRE rows the one whose
@@ -86,7 +87,7 @@ def reconcile(sides: list[DataFrame], with_feeds: bool) -> DataFrame:
     if with_feeds:
         out = out.withColumns({
             "EPSS_Percentile": feed_src.percent_text(F.col("__epss_percentile")),
-            "EPSS_Above_Threshold": feed_src.above_threshold(F.col("EPSS")),
+            "EPSS_Above_Threshold": feed_src.above_threshold(F.col("EPSS"), policy),
         }).drop("__epss_percentile")
     return out
 
@@ -96,13 +97,14 @@ def catalog_reconcile(snapshot: DataFrame, mitre_flat: DataFrame) -> DataFrame:
     return reconcile([nvd_side(snapshot), mitre_side(mitre_flat)], with_feeds=False)
 
 
-def enrich_with_feeds(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame) -> DataFrame:
+def enrich_with_feeds(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame,
+                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The reconciled catalog with every feed's signals, one row per id of any side.
 
     ``feed_rows`` are the unreduced rows of ``feeds.signal_rows``; ids known
     only to feeds get NULL catalog columns and NULL CVE_TrueUp_Missing.
     """
-    return reconcile([nvd_side(snapshot), mitre_side(mitre_flat), feed_rows], with_feeds=True)
+    return reconcile([nvd_side(snapshot), mitre_side(mitre_flat), feed_rows], with_feeds=True, policy=policy)
 
 
 def catalog_outer_join(snapshot: DataFrame, mitre_flat: DataFrame) -> DataFrame:

@@ -179,8 +179,8 @@ def replay_daily_refresh(spark: SparkSession, tables_dir: str, start: dt.date |
     days = spark.read.parquet(root).select("NVD_CVE_ID", "landing_id", "snapshot_date")
     before = days.select(
         "NVD_CVE_ID", F.col("landing_id").alias("__before"),
-        F.date_add("snapshot_date", 1).alias("snapshot_date"), F.dayofmonth(F.date_add("snapshot_date", 1)).alias("__dom"),
-    ).where((F.col("__dom") != 1) & (F.col("snapshot_date") <= F.lit(end))).drop("__dom")
+        F.date_add("snapshot_date", 1).alias("snapshot_date"),
+    ).where(F.col("snapshot_date") <= F.lit(end))
     joined = days.join(before, ["NVD_CVE_ID", "snapshot_date"], "left")
     return joined.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("cves"),
@@ -216,18 +216,18 @@ def compact_by_year(records: DataFrame, root: str) -> DataFrame:
 
     Rows are rebalanced by year before the write, so each year lands in few
     files while a year holding a large share of all records is still split
-    across tasks. Dynamic partition overwrite makes a rerun replace, never
-    append.
+    across tasks. A rerun replaces all years, so one that is gone leaves nothing
+    behind.
     """
     body = records.select("path", "year", F.col("text").alias("record_json"))
     (
         body.hint("rebalance", "year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("year")
         .parquet(root)
     )
-    return records.sparkSession.read.parquet(root).groupBy("year").agg(F.count(F.lit(1)).alias("files"))
+    return records.sparkSession.read.schema(body.schema).parquet(root).groupBy("year").agg(F.count(F.lit(1)).alias("files"))
 
 
 def compact_mitre_by_year(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

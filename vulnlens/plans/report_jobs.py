@@ -30,7 +30,7 @@ def enriched(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
     as_of = run.resolve_as_of(src.nvd, as_of)
     snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy)
     flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files))
-    return catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy))
+    return catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
 
 
 def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -223,7 +223,10 @@ def publish_reports(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     if fmt == "csv":
         nested = [f.name for f in full.schema.fields if f.dataType.typeName() in ("array", "map", "struct")]
         full = full.withColumns({c: F.to_json(c) for c in nested})
-        options = {"header": "true", "escape": '"'}
+        options = {
+            "header": "true", "escape": '"', "multiLine": "true", "nullValue": "\\N",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+        }
     full_schema = full.schema.add("report_date", "date")
     partitions.write_dated(full, f"{root}/full_report", "report_date", as_of, fmt=fmt, options=options)
     written = partitions.read_dated(spark, f"{root}/full_report", "report_date", as_of, fmt=fmt,

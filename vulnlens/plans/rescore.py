@@ -76,7 +76,7 @@ def full_report(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame
     The ruled table is materialized once before scoring, which reads it
     three times (two vector projections and the join back).
     """
-    enriched = catalog.enrich_with_feeds(snapshot, mitre_flat, feed_rows)
+    enriched = catalog.enrich_with_feeds(snapshot, mitre_flat, feed_rows, policy)
     scored = score(materialize(apply_rules(enriched, policy)), policy)
     return scored.select(*FULL_COLUMNS)
 
