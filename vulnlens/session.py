@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,8 +55,5 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared folder for one run's outputs."""
-    folder = f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
-    if folder.startswith("/") or folder.startswith("file:"):
-        os.makedirs(folder.removeprefix("file:"), exist_ok=True)
-    return folder
+    """The name of a new folder under the shared folder for one run's outputs; its first writer makes it."""
+    return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
