@@ -28,12 +28,13 @@ from vulnlens.llm.shingles import mix, shingle_sets, text_chunks
 from vulnlens.llm.tables import saved
 
 SIMILARITY_PERCENT = 75
-HASHES = 320
+HASHES = 512
 BITS = 4
 # A pair at the threshold shares no band of six minima, out of 53, with a chance of 3e-5.
 ROWS = 6
-# The estimate's standard deviation is 0.025 at the threshold; pairs within four of them are confirmed exactly.
-MARGIN = 0.1
+BANDS = 53
+# The estimate's standard deviation is 0.02 at the threshold; pairs within four of them are confirmed exactly.
+MARGIN = 0.08
 # Hubs with which a class is compared before any other.
 FIRST_HUBS = 3
 TILE_ROWS = 2048
@@ -63,7 +64,7 @@ def _signatures(minima: np.ndarray) -> np.ndarray:
 
 def _band_keys(minima: np.ndarray) -> np.ndarray:
     keys = []
-    for band in range(HASHES // ROWS):
+    for band in range(BANDS):
         key = np.full(minima.shape[1], band + 1, np.uint64)
         for row in minima[band * ROWS: (band + 1) * ROWS]:
             key = mix(key ^ row)
