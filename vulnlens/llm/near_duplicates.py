@@ -20,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlens.llm.components import components
@@ -118,11 +119,13 @@ def _tile_pairs(table: pa.Table) -> pa.Table:
     """Pairs of one tile's classes, from different components, whose signatures look similar.
 
     Rows are sorted by tile; step ``d`` compares each row with the ``d``-th
-    after it, for all tiles at once.
+    after it, for all tiles at once. A pair that shares several buckets comes
+    from the first of them only.
     """
     table = table.combine_chunks().sort_by([("tile", "ascending")])
     tile, doc, root, side = (table[c].to_numpy() for c in ("tile", "id", "root", "side"))
     crossing, signatures = table["crossing"].to_numpy(), _matrix(table["signature"])
+    band, bands = table["band"].to_numpy(), pc.list_flatten(table["bands"]).to_numpy().reshape(-1, BANDS)
     his, los, step = [], [], 1
     while step < len(tile):
         same = np.flatnonzero(tile[step:] == tile[:-step])
@@ -132,8 +135,11 @@ def _tile_pairs(table: pa.Table) -> pa.Table:
         open_ = (root[a] != root[b]) & (~crossing[a] | (side[a] != side[b]))
         a, b = a[open_], b[open_]
         near = estimate(signatures[a], signatures[b]) >= SIMILARITY_PERCENT / 100 - MARGIN
-        his.append(np.maximum(doc[a[near]], doc[b[near]]))
-        los.append(np.minimum(doc[a[near]], doc[b[near]]))
+        a, b = a[near], b[near]
+        first = (bands[a] == bands[b]).argmax(axis=1)
+        here = bands[a, first] == band[a]
+        his.append(np.maximum(doc[a[here]], doc[b[here]]))
+        los.append(np.minimum(doc[a[here]], doc[b[here]]))
         step += 1
     empty = [np.zeros(0, np.int64)]
     return pa.table({"hi": np.concatenate(his or empty), "lo": np.concatenate(los or empty)})
@@ -164,6 +170,11 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
+def _short(key: Column) -> Column:
+    """The high half of a band key, which is enough to compare the bands of two classes."""
+    return F.shiftright(key, 32).cast("int")
+
+
 def _tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
     """Rows of the buckets that still hold unlinked classes, dealt to tiles of bounded size.
 
@@ -188,7 +199,7 @@ def _tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
                          lambda i: F.struct(F.xxhash64("key", F.lit(1), F.least(i, "block"), F.greatest(i, "block")).alias("tile"),
                                             (i != F.col("block")).alias("crossing"), F.col("block").alias("side")))
     every = F.when(F.col("head"), across).otherwise(F.concat(across, within))
-    return dealt.select("id", "root", F.inline(every))
+    return dealt.withColumn("band", _short(F.col("key"))).select("id", "root", "band", F.inline(every))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -225,8 +236,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     tiles = saved(_tiles(members, roots), "tiles")
     n_groups = max(1, -(-tiles.count() // GROUP_ROWS))
     pairs = (
-        tiles.join(signed, "id").groupBy(F.pmod("tile", F.lit(n_groups)).alias("part"))
-        .applyInArrow(_tile_pairs, "hi long, lo long").distinct()
+        tiles.join(keyed.select("id", "signature", F.transform("bands", _short).alias("bands")), "id")
+        .groupBy(F.pmod("tile", F.lit(n_groups)).alias("part")).applyInArrow(_tile_pairs, "hi long, lo long")
     )
     bridges = saved(_linked(pairs, docs), "bridges")
     if bridges.take(1):
