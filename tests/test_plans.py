@@ -28,3 +28,12 @@ def test_snapshot_filter_reaches_the_scan(spark, tiny):
     text = plan_text(catalog_jobs.nvd_snapshot(spark, tiny, AS_OF))
     assert "PushedFilters: [IsNotNull(pulled_at), LessThan(pulled_at,2024-04-01T00:00)]" in text
     assert text.count("Exchange hashpartitioning") == 1
+
+
+def test_severity_counts_read_no_catalog_texts(spark, tiny, monkeypatch):
+    seen = []
+    monkeypatch.setattr(report_jobs, "materialize", lambda df: seen.append(df) or df)
+    report_jobs.severity_counts(spark, tiny)
+    text = plan_text(seen[0])
+    schema = next(line for line in text.splitlines() if "nvd_records.parquet" in line)
+    assert "vuln_status" in schema and "descriptions" not in schema and "configurations" not in schema

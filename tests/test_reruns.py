@@ -52,6 +52,20 @@ def test_probability_queries_need_their_own_table_only(spark, tiny, tmp_path):
         assert query(spark, str(tmp_path)).count() == query(spark, tiny).count() > 0
 
 
+def test_jobs_need_only_the_tables_they_name(spark, tiny, tmp_path):
+    feeds = ("kev_entries", "epss_scores", "exploitdb_rows", "msf_modules", "poc_files", "rca_tree", "nuclei_templates",
+             "vulncheck_kev")
+    cases = ((feed_jobs.distinct_feed_ids, feeds), (feed_jobs.exploit_feeds_load, feeds), (jobs.stream_feed_signals, feeds),
+             (report_jobs.lookup_cves, ("watchlist", "kev_entries", "epss_scores")),
+             (catalog_jobs.mitre_catalog_build, ("mitre_files",)))
+    for query, tables in cases:
+        folder = tmp_path / query.__name__
+        folder.mkdir()
+        for name in tables:
+            os.symlink(f"{tiny}/{name}.parquet", folder / f"{name}.parquet")
+        assert query(spark, str(folder)).count() == query(spark, tiny).count() > 0
+
+
 def test_csv_reports_equal_parquet_reports(spark, tiny):
     def rows(fmt):
         return sorted(map(repr, report_jobs.publish_reports(spark, tiny, fmt=fmt).collect()))

@@ -27,20 +27,20 @@ MITRE_PAYLOAD = tuple(mitre_ops.FLAT_COLUMNS[1:])
 
 
 def nvd_side(snapshot: DataFrame) -> DataFrame:
-    """NVD snapshot rows keyed by CVE_ID with their payload struct."""
+    """NVD snapshot rows keyed by CVE_ID with a struct of those payload columns that they have."""
     return snapshot.select(
         F.col("NVD_CVE_ID").alias("CVE_ID"),
         F.col("landing_id").alias("__nvd_landing"),
-        F.struct(*NVD_PAYLOAD).alias("__nvd"),
+        F.struct(*[c for c in NVD_PAYLOAD if c in snapshot.columns]).alias("__nvd"),
     )
 
 
 def mitre_side(flat: DataFrame) -> DataFrame:
-    """Flattened MITRE rows keyed by CVE_ID with their payload struct and path."""
+    """Flattened MITRE rows keyed by CVE_ID with their path and a struct of those payload columns that they have."""
     return flat.select(
         F.col("Mitre_CVE_ID").alias("CVE_ID"),
         F.col("path").alias("__mitre_path"),
-        F.struct(*MITRE_PAYLOAD).alias("__mitre"),
+        F.struct(*[c for c in MITRE_PAYLOAD if c in flat.columns]).alias("__mitre"),
     )
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from vulnlens.policy import DEFAULT_POLICY, PENDING_STATUSES, Policy
 
+# Catalog columns that the rules read.
+NVD_INPUTS = ("NVD_vectorString", "NVD_version", "NVD_Vulnerability_Status", "NVD_Patch", "NVD_has_reference")
+MITRE_INPUTS = ("Mitre_vectorString", "Mitre_version", "Mitre_Report_State", "Mitre_References", "Mitre_PacketStorm")
+
 V2_TEXT = ("2", "2.0")
 V3_TEXT = ("3", "3.0", "3.1")
 V4_TEXT = ("4", "4.0")

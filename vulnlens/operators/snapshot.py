@@ -68,10 +68,12 @@ def counting_rows(nvd: DataFrame, before: dt.date, policy: Policy = DEFAULT_POLI
     return nvd_ops.nvd_flatten(rows, policy, keep=("pulled_at", "arrival"))
 
 
-def rebuild_snapshot(nvd: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The snapshot as of ``as_of`` built from every pull up to that day."""
+def rebuild_snapshot(nvd: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
+                     columns: tuple[str, ...] = SNAPSHOT_ORDER[4:]) -> DataFrame:
+    """The snapshot as of ``as_of`` built from every pull up to that day, with these catalog ``columns``."""
     rows = counting_rows(nvd, as_of + dt.timedelta(days=1), policy)
-    return keep_last(rows, "NVD_CVE_ID").select(*SNAPSHOT_ORDER)
+    wanted = SNAPSHOT_ORDER[:4] + tuple(columns)
+    return keep_last(rows.select(*wanted), "NVD_CVE_ID").select(*wanted)
 
 
 def advance_snapshot(previous: DataFrame, nvd: DataFrame, as_of: dt.date,

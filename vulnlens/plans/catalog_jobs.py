@@ -292,8 +292,10 @@ def mitre_catalog_build(spark: SparkSession, tables_dir: str, as_of: dt.date | N
                         out: str | None = None) -> DataFrame:
     """Validate files, compact them by year, flatten records and write the dated MITRE snapshot."""
     files = _mitre_files(spark, tables_dir)
-    nvd = _nvd(spark, tables_dir)
-    as_of = run.resolve_as_of(nvd, as_of)
+    # By default, the run of the morning after the last change.
+    as_of = as_of or files.agg(F.max(F.date_add(F.to_date("modified_at"), 1))).first()[0]
+    if as_of is None:
+        raise RuntimeError("no CVE record files have landed")
     out = out or run_folder(spark, "mitre-build")
     partitions.write_dated(mitre_ops.validate_files(files), f"{out}/mitre_audit", "audit_date", as_of)
     records = mitre_ops.accepted_records(files)

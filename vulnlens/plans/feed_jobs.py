@@ -23,21 +23,13 @@ def _as_of(spark: SparkSession, tables_dir: str, as_of: dt.date | None) -> dt.da
     return run.resolve_as_of(_t(spark, tables_dir, "nvd_records"), as_of)
 
 
-def _scored_day(epss: DataFrame, day: dt.date | None) -> dt.date:
-    """The given day, or the last one that has exploit probabilities."""
-    day = day or epss.agg(F.max("data_date")).first()[0]
-    if day is None:
-        raise RuntimeError("no exploit probabilities have landed")
-    return day
-
-
 def feed_kev(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.feed_kev(_t(spark, tables_dir, "kev_entries"))
 
 
 def feed_epss(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     epss = _t(spark, tables_dir, "epss_scores")
-    return feeds.feed_epss(epss, _scored_day(epss, day))
+    return feeds.feed_epss(epss, run.scored_day(epss, day))
 
 
 def feed_exploitdb(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +65,7 @@ def latest_epss_partition(spark: SparkSession, tables_dir: str, as_of: dt.date |
     within ``max_age`` days has rows.
     """
     if as_of is None:
-        as_of = _scored_day(_t(spark, tables_dir, "epss_scores"), None) + dt.timedelta(days=1)
+        as_of = run.scored_day(_t(spark, tables_dir, "epss_scores"), None) + dt.timedelta(days=1)
     rows = feeds.latest_dated_partition(_t(spark, tables_dir, "epss_scores"), as_of, max_age)
     partitions.require_rows(rows, f"EPSS data within {max_age} day(s) of {as_of}")
     return rows.select("cve", "data_date", "epss", "percentile")
@@ -82,13 +74,13 @@ def latest_epss_partition(spark: SparkSession, tables_dir: str, as_of: dt.date |
 def epss_threshold(spark: SparkSession, tables_dir: str, day: dt.date | None = None,
                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
     epss = _t(spark, tables_dir, "epss_scores")
-    return feeds.epss_threshold(feeds.epss_day(epss, _scored_day(epss, day)), policy)
+    return feeds.epss_threshold(feeds.epss_day(epss, run.scored_day(epss, day)), policy)
 
 
 def distinct_feed_ids(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """(feed, CVE_ID) for every id a feed names; EPSS ids of the run date."""
     src = inputs.load_sources(spark, tables_dir)
-    as_of = _as_of(spark, tables_dir, as_of)
+    as_of = run.scored_day(src.epss, as_of)
     frames = inputs.feed_id_frames(src, as_of, max_age=0)
     stacked = None
     for frame in frames.values():
@@ -100,7 +92,7 @@ def exploit_feeds_load(spark: SparkSession, tables_dir: str, as_of: dt.date | No
                        out: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The signal table of the eight feeds; writes the feed health first and fails on an empty feed."""
     src = inputs.load_sources(spark, tables_dir)
-    as_of = _as_of(spark, tables_dir, as_of)
+    as_of = run.scored_day(src.epss, as_of)
     health = feed_health_table(spark, src, as_of, include_catalogs=False)
     check_health(spark, health, f"{out or run_folder(spark, 'feeds')}/feed_health", as_of)
     return inputs.exploit_feeds(src, as_of, policy)
@@ -211,7 +203,7 @@ def epss_day_over_day(spark: SparkSession, tables_dir: str, as_of: dt.date | Non
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per cve on both of the last two days: before, after, delta and threshold crossing."""
     epss = _t(spark, tables_dir, "epss_scores")
-    after_day = _scored_day(epss, as_of)
+    after_day = run.scored_day(epss, as_of)
     before_day = after_day - dt.timedelta(days=1)
     pivot = (
         epss.where(F.col("data_date").isin(before_day, after_day))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +12,31 @@ from vulnlens.sources import feeds
 from vulnlens.sources.landed import read_landed
 
 
-@dataclass(frozen=True)
+# Field of ``Sources`` and the landed table behind it.
+TABLES = {
+    "nvd": "nvd_records", "mitre_files": "mitre_files", "kev": "kev_entries", "epss": "epss_scores",
+    "exploitdb": "exploitdb_rows", "msf": "msf_modules", "poc": "poc_files", "rca": "rca_tree",
+    "nuclei": "nuclei_templates", "vulncheck": "vulncheck_kev",
+}
+
+
 class Sources:
-    nvd: DataFrame
-    mitre_files: DataFrame
-    kev: DataFrame
-    epss: DataFrame
-    exploitdb: DataFrame
-    msf: DataFrame
-    poc: DataFrame
-    rca: DataFrame
-    nuclei: DataFrame
-    vulncheck: DataFrame
+    """The landed tables of one folder, each read when first asked for: a job needs only the tables it uses."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark, self._tables_dir = spark, tables_dir
+
+    def __getattr__(self, field: str) -> DataFrame:
+        if field not in TABLES:
+            raise AttributeError(field)
+        table = read_landed(self._spark, self._tables_dir, TABLES[field])
+        setattr(self, field, table)
+        return table
 
 
 def load_sources(spark: SparkSession, tables_dir: str) -> Sources:
-    """Every landed source of ``tables_dir``, each read with its declared schema."""
-    def t(name):
-        return read_landed(spark, tables_dir, name)
-
-    return Sources(
-        nvd=t("nvd_records"), mitre_files=t("mitre_files"), kev=t("kev_entries"), epss=t("epss_scores"),
-        exploitdb=t("exploitdb_rows"), msf=t("msf_modules"), poc=t("poc_files"), rca=t("rca_tree"),
-        nuclei=t("nuclei_templates"), vulncheck=t("vulncheck_kev"),
-    )
+    """Every landed source of ``tables_dir``, each with its declared schema."""
+    return Sources(spark, tables_dir)
 
 
 def feed_id_frames(src: Sources, as_of: dt.date, max_age: int = 1) -> dict[str, DataFrame]:

@@ -38,6 +38,20 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
     return rescore.apply_rules(enriched(spark, tables_dir, as_of, policy), policy)
 
 
+def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
+           policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``CVE_ID`` with base and temporal score and severity; reads no descriptions or other catalog texts."""
+    src = inputs.load_sources(spark, tables_dir)
+    as_of = run.resolve_as_of(src.nvd, as_of)
+    snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, rules.NVD_INPUTS)
+    flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
+        "Mitre_CVE_ID", "path", *rules.MITRE_INPUTS)
+    rows = catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
+    vectors = materialize(rescore.apply_rules(rows, policy).select(*rescore.SCORED_COLUMNS))
+    return rescore.score(vectors, policy).select(
+        "CVE_ID", "base_score", "base_severity", "temporal_score", "temporal_severity")
+
+
 def report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
            policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The full report (no snapshots written); the ruled table is materialized once before scoring."""
@@ -110,9 +124,7 @@ def cvss_vector_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_mixed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return report(spark, tables_dir).select(
-        "CVE_ID", "base_score", "base_severity", "temporal_score", "temporal_severity"
-    )
+    return scores(spark, tables_dir)
 
 
 def triage_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,21 +132,21 @@ def triage_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rescore.severity_counts(report(spark, tables_dir))
+    return rescore.severity_counts(scores(spark, tables_dir))
 
 
 def severity_shift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rescore.severity_shift(report(spark, tables_dir)).select("severity", "before", "after", "pct_change")
+    return rescore.severity_shift(scores(spark, tables_dir)).select("severity", "before", "after", "pct_change")
 
 
 def severity_shift_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rep = report(spark, tables_dir).withColumn("year", rescore.cve_year())
+    rep = scores(spark, tables_dir).withColumn("year", rescore.cve_year())
     return rescore.severity_shift(rep, by=("year",)).select("year", "severity", "before", "after", "pct_change")
 
 
 def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many CVEs move from each base severity to each temporal severity (NULL is its own group)."""
-    rep = report(spark, tables_dir)
+    rep = scores(spark, tables_dir)
     return rep.groupBy("base_severity", "temporal_severity").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -200,7 +212,7 @@ def daily_rescore(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
 def rescore_as_coded(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The triage rows under the historical behaviour, defects included, beside the default scores."""
     coded = rescore.triage_view(report(spark, tables_dir, as_of, AS_CODED_POLICY))
-    intended = report(spark, tables_dir, as_of, DEFAULT_POLICY).select(
+    intended = scores(spark, tables_dir, as_of, DEFAULT_POLICY).select(
         "CVE_ID",
         F.col("temporal_score").alias("intended_temporal_score"),
         F.col("temporal_severity").alias("intended_temporal_severity"),
@@ -248,10 +260,10 @@ def normalised_id(column: str) -> F.Column:
 
 def lookup_cves(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
     """Ransomware use and probability of each watched id, and whether either feed knows it."""
-    day = run.resolve_as_of(read_landed(spark, tables_dir, "nvd_records"), day)
+    epss_rows = read_landed(spark, tables_dir, "epss_scores")
     ids = read_landed(spark, tables_dir, "watchlist").select(normalised_id("cve_text").alias("CVE_ID")).distinct()
     kev = feeds.feed_kev(read_landed(spark, tables_dir, "kev_entries")).select("CVE_ID", "Ransomware_Affiliation", "KEV")
-    epss = feeds.feed_epss(read_landed(spark, tables_dir, "epss_scores"), day).select("CVE_ID", "EPSS", "data_date")
+    epss = feeds.feed_epss(epss_rows, run.scored_day(epss_rows, day)).select("CVE_ID", "EPSS", "data_date")
     joined = ids.join(kev, "CVE_ID", "left").join(epss, "CVE_ID", "left")
     return joined.select(
         "CVE_ID", "Ransomware_Affiliation", "EPSS",
@@ -261,10 +273,12 @@ def lookup_cves(spark: SparkSession, tables_dir: str, day: dt.date | None = None
 
 def watchlist_triage(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Per watchlist row, the current triage verdict of the id it follows."""
-    triage = rescore.triage_view(report(spark, tables_dir, as_of)).select(
+    watch = read_landed(spark, tables_dir, "watchlist").withColumn("CVE_ID", normalised_id("cve_text"))
+    followed = ruled(spark, tables_dir, as_of).join(watch.select("CVE_ID").distinct(), "CVE_ID", "left_semi").select(
+        *rescore.SCORED_COLUMNS, "KEV", "EPSS")
+    triage = rescore.score(materialize(followed)).select(
         "CVE_ID", "base_severity", "temporal_severity", "temporal_score", "KEV", "EPSS"
     ).withColumn("__found", F.lit(True))
-    watch = read_landed(spark, tables_dir, "watchlist").withColumn("CVE_ID", normalised_id("cve_text"))
     joined = watch.join(triage, "CVE_ID", "left")
     return joined.select(
         "watch_id", "team", "cve_text", "CVE_ID", F.coalesce("__found", F.lit(False)).alias("found"),

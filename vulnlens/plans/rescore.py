@@ -1,8 +1,8 @@
 """Build the full report: reconcile, count signals, build temporal vectors, rescore.
 
-``full_report`` is one lazy plan: a single shuffle on the CVE id (the
-reconciling aggregate) followed by narrow projections for the rules and the
-CVSS scoring, all native expressions.
+One shuffle on the CVE id reconciles all sources, and the rules are narrow
+projections. Scoring works on the distinct vectors of the written result. Views
+that show no catalog text start from ``SCORED_COLUMNS`` only.
 """
 
 from __future__ import annotations
@@ -37,6 +37,10 @@ FULL_COLUMNS = (
 )
 
 
+# What scoring reads, with the id.
+SCORED_COLUMNS = ("CVE_ID", "stripped_vector", "temporal_vector", "cvss_version_used")
+
+
 def apply_rules(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """effective_cvss, count_flagging_sources and the temporal rules, in that order."""
     df = rules.effective_cvss(enriched, policy)

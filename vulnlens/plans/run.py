@@ -31,6 +31,14 @@ def resolve_as_of(nvd: DataFrame, as_of: dt.date | None) -> dt.date:
     return as_of if as_of is not None else latest_pull_date(nvd)
 
 
+def scored_day(epss: DataFrame, day: dt.date | None) -> dt.date:
+    """The given day, or the last one that has exploit probabilities."""
+    day = day or epss.agg(F.max("data_date")).first()[0]
+    if day is None:
+        raise RuntimeError("no exploit probabilities have landed")
+    return day
+
+
 def run_moment(as_of: dt.date) -> dt.datetime:
     """The scheduled start of the run for ``as_of``."""
     return dt.datetime.combine(as_of, RUN_TIME)
