@@ -43,10 +43,12 @@ def test_only_documents_of_boilerplate_are_rejected(documents):
     rows = {r.doc_id: r for r in quality.judge_quality(documents(texts, dict.fromkeys(range(len(texts)), "host"))).collect()}
     assert [i for i, r in rows.items() if not r.kept] == [140] and not rows[140].base_failed
     assert {rows[i].boilerplate_words for i in range(40)} == {36}
+    kept = quality.keep_good_documents(documents(texts, dict.fromkeys(range(len(texts)), "host"))).collect()
+    assert {r.doc_id: r.text for r in kept} == {i: t.split("\n")[-1] if i < 40 else t for i, t in enumerate(texts[:140])}
 
 
 def test_kept_documents_keep_their_columns(documents):
-    docs = documents([None, "", " ".join(f"w{i}" for i in range(30))]).selectExpr("*", "1 AS n_words", "2 AS kept")
+    docs = documents([None, "", " ".join(f"w{i}" for i in range(30))]).selectExpr("*", "1 AS n_words", "2 AS kept", "3 AS boilerplate_lines")
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
     assert quality.keep_good_documents(docs.limit(0)).count() == 0

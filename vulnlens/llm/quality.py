@@ -1,8 +1,8 @@
 """Quality rules: text statistics and lines that many documents of one host repeat.
 
 The line rule hashes every normalised line and counts, per host, the distinct
-documents that hold it. Lines above the limit are boilerplate and do not count
-as a document's own text; a document left with too little of it is rejected.
+documents that hold it. Lines above the limit are boilerplate: they are removed,
+and a document left with too little text of its own is rejected.
 
 Copies of one document must not make its lines look like boilerplate. Each
 document therefore counts under a sketch, the hash of its longest line: copies and edited
@@ -85,11 +85,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     )
 
 
+def _normal(line: Column) -> Column:
+    return F.lower(F.btrim(line, F.lit(" \t\x0b\x0c\r")))
+
+
 def _line_words(docs: DataFrame, host: str) -> DataFrame:
-    """Per document and distinct line: host, line hash, words of all its occurrences, and the document's sketch."""
-    normal = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(" \t\x0b\x0c\r")))
+    """One row per non-blank line: host, line hash, its words, and the document's sketch."""
+    normal = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _normal)
     lines = F.transform(F.filter(normal, lambda line: line != ""), lambda line: F.struct(
-        F.xxhash64(F.lower(line)).alias("line"),
+        F.xxhash64(line).alias("line"),
         (F.regexp_count(line, F.lit(r"[\x20\x09-\x0D]+")) + 1).cast("long").alias("n")))
     return (
         docs.select("doc_id", F.col(host).alias("host"), lines.alias("lines"))
@@ -99,10 +103,11 @@ def _line_words(docs: DataFrame, host: str) -> DataFrame:
     )
 
 
-def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
-    """``doc_id, boilerplate_words``: words in lines that many documents of the same ``host`` repeat.
+def boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
+    """Lines that many documents of the same ``host`` repeat: ``doc_id, boilerplate_words, boilerplate_lines``.
 
-    Documents without such lines get no row. A null host counts as one host.
+    Gives the words in a document's boilerplate lines, and the lines' hashes. Documents
+    without such lines get no row. A null host counts as one host.
     """
     lines = saved(_line_words(docs, host), "lines")
     held = lines.groupBy("host", "line", "sketch").agg(F.count_distinct("doc_id").alias("documents"))
@@ -111,32 +116,48 @@ def boilerplate_words(docs: DataFrame, host: str = "source") -> DataFrame:
         .where((F.col("sketches") >= LINE_DOCUMENTS) & (2 * F.col("sketches") >= F.col("documents")))
         .select(F.xxhash64("host", "line").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     )
-    keyed = lines.select("doc_id", "n", F.xxhash64("host", "line").alias("key"),
+    keyed = lines.select("doc_id", "n", "line", F.xxhash64("host", "line").alias("key"),
                          F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
-    return keyed.join(common, ["key", "salt"]).groupBy("doc_id").agg(F.sum("n").alias("boilerplate_words"))
-
+    return keyed.join(common, ["key", "salt"]).groupBy("doc_id").agg(
+        F.sum("n").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate_lines"))
 
-def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
-    """One row per document: the text statistics, its boilerplate words, and whether it is kept.
 
-    ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; nulls are
-    allowed in each. An empty text fails the base rules. Rows that share an id
-    share its boilerplate words.
-    """
+def _judged(docs: DataFrame, host: str) -> DataFrame:
     statistics = text_statistics(docs.select("doc_id", "text")).drop("text")
     own = F.col("n_words") - F.col("boilerplate_words")
     return (
-        statistics.join(boilerplate_words(docs, host), "doc_id", "left")
+        statistics.join(boilerplate(docs, host), "doc_id", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)).cast("long"))
         .withColumn("kept", ~F.col("base_failed") & ((F.col("boilerplate_words") == 0)
                                                     | (own >= OWN_WORDS) & (100 * own >= OWN_PERCENT * F.col("n_words"))))
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-                "boilerplate_words")
     )
 
 
+def judge_quality(docs: DataFrame, host: str = "source") -> DataFrame:
+    """One row per document: the text statistics, its boilerplate words, and whether it is kept.
+
+    ``docs`` needs ``doc_id``, ``text`` and the ``host`` column; nulls are
+    allowed in each. An empty text fails the base rules. Rows that share an id
+    share its boilerplate words.
+    """
+    return _judged(docs, host).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                                      "kept", "boilerplate_words")
+
+
+def _own_lines(text: Column, boilerplate_lines: Column) -> Column:
+    """``text`` without the lines whose hashes are given; as it is if there are none."""
+    own = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(boilerplate_lines, F.xxhash64(_normal(line))))
+    return F.when(boilerplate_lines.isNull(), text).otherwise(F.array_join(own, "\n"))
+
+
 def keep_good_documents(docs: DataFrame, host: str = "source") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the quality rules keep."""
+    """The rows of ``docs`` that the quality rules keep, with all their columns, and ``text`` without boilerplate lines.
+
+    Rows that share an id, or have none, stay together: all of them if one is good.
+    """
     # Written first: a filter on the verdict would move into the scan and work out the statistics many times over.
-    verdicts = saved(judge_quality(docs, host).select("doc_id", "kept"), "verdicts").where("kept").select("doc_id").distinct()
-    return docs.join(verdicts, "doc_id", "left_semi")
+    verdicts = saved(_judged(docs, host).select("doc_id", "kept", "boilerplate_lines"), "verdicts")
+    good = verdicts.where("kept").groupBy("doc_id").agg(F.any_value("boilerplate_lines").alias("boilerplate_lines"))
+    text = _own_lines(docs["text"], good["boilerplate_lines"]).alias("text")
+    return docs.join(good, docs["doc_id"].eqNullSafe(good["doc_id"])).select(
+        *[text if name == "text" else docs[f"`{name}`"] for name in docs.columns])
