@@ -526,11 +526,6 @@ def cvss4_steps(map_col: str, out_col: str) -> list[tuple[str, str]]:
     return steps
 
 
-def with_cvss4_score10(df: DataFrame, map_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the v4.0 score in tenths of the metric map in ``map_col``."""
-    return apply_steps(df, cvss4_steps(map_col, out_col))
-
-
 # --------------------------------------------------------------------------
 # Dispatch
 # --------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlens.operators import nvd as nvd_ops
@@ -27,16 +27,6 @@ def keep_last(df: DataFrame, key: str, order: tuple[str, ...] = ORDER_COLUMNS) -
     return df.groupBy(key).agg(winner).select(key, "__w.*")
 
 
-def keep_first(df: DataFrame, key: str, order: str) -> DataFrame:
-    """One row per ``key``: the row least in ``order``, plus ``copies`` sharing the key."""
-    payload = [c for c in df.columns if c != key]
-    return (
-        df.groupBy(key)
-        .agg(F.min_by(F.struct(*payload), F.col(order)).alias("__w"), F.count(F.lit(1)).alias("copies"))
-        .select(key, "__w.*", "copies")
-    )
-
-
 def upsert_snapshot(old: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     """Apply ``delta`` onto ``old``: per key, the last-arriving delta row replaces the old row whole.
 
@@ -82,3 +72,22 @@ def advance_snapshot(previous: DataFrame, nvd: DataFrame, as_of: dt.date,
     day = counting_rows(nvd, as_of + dt.timedelta(days=1), policy, since=as_of)
     columns = previous.drop("snapshot_date").columns
     return keep_last(previous.select(*columns).unionByName(day.select(*columns)), "NVD_CVE_ID").select(*SNAPSHOT_ORDER)
+
+
+HISTORY_COLUMNS = ("NVD_Vulnerability_Status", "NVD_version", "NVD_vectorString", "NVD_Patch")
+
+
+def version_history(nvd: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """When each CVE's snapshot row held which status, version, vector and patch flag.
+
+    One row per id and unbroken run of days with equal values, from
+    ``valid_from`` through ``valid_to`` (NULL: still valid on ``as_of``). Pulls
+    arrive in day order and snapshots never lose an id, so a day's last row is
+    that day's snapshot row, and no snapshot has to be built. An id has at most
+    one row per day in the window, however often it was landed.
+    """
+    rows = counting_rows(nvd, as_of + dt.timedelta(days=1), policy).withColumn("valid_from", F.to_date("pulled_at"))
+    days = rows.groupBy("NVD_CVE_ID", "valid_from").agg(F.max_by(F.struct(*HISTORY_COLUMNS), F.struct(*ORDER_COLUMNS)).alias("entry"))
+    by_day = Window.partitionBy("NVD_CVE_ID").orderBy("valid_from")
+    changes = days.withColumn("before", F.lag("entry").over(by_day)).where(~F.col("entry").eqNullSafe(F.col("before")))
+    return changes.select("NVD_CVE_ID", "valid_from", F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"), "entry.*")

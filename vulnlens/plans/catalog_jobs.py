@@ -191,6 +191,12 @@ def replay_daily_refresh(spark: SparkSession, tables_dir: str, start: dt.date |
     )
 
 
+def nvd_version_history(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each CVE's past statuses and vectors with the days on which they were valid."""
+    nvd = _nvd(spark, tables_dir)
+    return snap.version_history(nvd, run.resolve_as_of(nvd, as_of))
+
+
 # --- MITRE -------------------------------------------------------------------
 
 def mitre_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,8 +20,6 @@ PROJECT_ZERO_ID = r"CVE-\d{4}-\d*"
 POC_ID = r"CVE-\d{4}-\d+"
 NO_POC_SENTENCE = "No PoCs found on GitHub currently."
 
-FEEDS = ("kev", "epss", "exploitdb", "metasploit", "github_poc", "project_zero", "nuclei", "vulncheck")
-
 
 def kev_ids(kev: DataFrame) -> DataFrame:
     """CVE_ID, KEV=1, ransomware flag (exactly 'Known') and the catalog's data date."""
