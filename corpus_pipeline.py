@@ -12,7 +12,7 @@ from vulnlens.llm.decontamination import drop_contaminated
 from vulnlens.llm.mixing import mix_documents
 from vulnlens.llm.near_duplicates import keep_one_of_each
 from vulnlens.llm.quality import keep_good_documents
-from vulnlens.llm.tables import read_table, saved
+from vulnlens.llm.tables import read_table, saved, written_order
 from vulnlens.llm.tokens import token_digests, write_token_files
 
 
@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def token_output(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files and return a digest of every document in them."""
-    return token_digests(write_token_files(docs))
+    """Write token files in the order of the written mix and return a digest of every document in them."""
+    return token_digests(write_token_files(docs, order=written_order()))
 
 
 STAGES = [

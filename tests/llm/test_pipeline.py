@@ -22,8 +22,10 @@ def test_stages_pass_on_what_they_keep(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES[:4]:
         out = stage(spark, docs, str(tmp_path))
         assert out.columns == docs.columns
+        order = [r.doc_id for r in out.collect()]
         out.write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
         left.append({r.doc_id for r in docs.select("doc_id").collect()})
     assert left[0] == {*range(42), 44} and left[1] == {*range(40), 44} and left[2] == set(range(40)) >= left[3]
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == left[3]
+    digests = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    assert [r.doc_id for r in digests] == order != sorted(order) and set(order) == left[3]

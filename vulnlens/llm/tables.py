@@ -25,6 +25,13 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def written_order() -> list[Column]:
+    """Sort keys that bring the rows of a table read from Parquet into the order in which Spark wrote them."""
+    name = F.col("_metadata.file_name")
+    # As a number, since names have more digits from the 100,000th part on.
+    return [F.regexp_extract(name, r"^part-([0-9]+)", 1).try_cast("long"), name, F.col("_metadata.row_index")]
+
+
 def words(text: Column) -> Column:
     """The words of a text as an array; empty for a null or blank text."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))

@@ -10,12 +10,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlens.llm.files import locate, new_file
@@ -139,18 +139,19 @@ def _written(folder: str, tokenizer_json):
     return write
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Encode ``docs`` (``doc_id``, ``text``) into token files in ascending ``doc_id`` order.
+def write_token_files(docs: DataFrame, tokenizer_path: str | None = None, order: Sequence[Column] = ()) -> DataFrame:
+    """Encode ``docs`` (``doc_id``, ``text``) into token files, in ascending ``order`` or else by ``doc_id``.
 
     Returns the manifest: ``path``, ``n_tokens`` and ``start``, the tokens of all
-    files before. A null text counts as empty, a null ``doc_id`` comes first, and
-    rows with the same id are ordered by text. Each document ends with id 0.
+    files before. A null text counts as empty. By ``doc_id``, a null comes first,
+    and rows with the same id are ordered by text. Each document ends with id 0.
     """
     spark = docs.sparkSession
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    keys = [key.alias(f"key{i}") for i, key in enumerate(order)]
+    by = [f"key{i}" for i in range(len(keys))] or ["doc_id", F.xxhash64("text")]
+    ordered = docs.select("doc_id", "text", *keys).repartitionByRange(*by).sortWithinPartitions(*by).select("doc_id", "text")
     files = saved(ordered.mapInArrow(_written(run_folder(spark, "token-files"), tokenizer), _MANIFEST), "manifest")
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", "n_tokens", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
