@@ -47,6 +47,23 @@ def test_only_documents_of_boilerplate_are_rejected(documents):
     assert {r.doc_id: r.text for r in kept} == {i: t.split("\n")[-1] if i < 40 else t for i, t in enumerate(texts[:140])}
 
 
+def test_a_notice_longer_than_every_other_line_is_boilerplate(documents):
+    """So is the menu beside it; a page without text of its own is rejected, and edited copies stay whole."""
+    rng = random.Random(5)
+
+    def sentence(n=10):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    notice, menu = sentence(60), sentence(5)
+    own = [[sentence() for _ in range(1 + i % 3)] for i in range(60)]
+    copied = [sentence(), sentence(40), *[sentence() for _ in range(8)]]
+    copies = ["\n".join([sentence(), *copied[1:]]) for _ in range(20)]
+    texts = [*("\n".join([menu, *lines, notice]) for lines in own), *copies, f"{menu}\n{notice}\nThe end"]
+    docs = documents(texts, dict.fromkeys(range(len(texts)), "host"))
+    kept = {r.doc_id: r.text for r in quality.keep_good_documents(docs).collect()}
+    assert kept == {i: "\n".join(own[i]) if i < 60 else texts[i] for i in range(80)}
+
+
 def test_kept_documents_keep_their_columns(documents):
     docs = documents([None, "", " ".join(f"w{i}" for i in range(30))]).selectExpr("*", "1 AS n_words", "2 AS kept", "3 AS boilerplate_lines")
     kept = quality.keep_good_documents(docs)

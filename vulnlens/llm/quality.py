@@ -5,10 +5,12 @@ documents that hold it. Lines above the limit are boilerplate: they are removed,
 and a document left with too little text of its own is rejected.
 
 Copies of one document must not make its lines look like boilerplate. Each
-document therefore counts under a sketch, the hash of its longest line: copies and edited
-copies mostly share one, documents that only have a menu or a notice in common do
-not. A line is boilerplate if enough sketches hold it and they are
-at least half as many as the documents.
+document therefore counts under a sketch, how its longest own line begins; own
+lines are those that few documents hold. Copies mostly share the sketch, even if
+a word of the line was edited, documents that only have a menu or a notice in
+common do not. A copy with hardly any lines of its own counts under its longest
+line of all. A line is boilerplate if enough sketches hold it and they are at
+least half as many as the documents.
 """
 
 from __future__ import annotations
@@ -23,10 +25,14 @@ REPEAT_WINDOW = 8
 MAX_REPEATED_PERCENT = 30
 # A line is boilerplate from this many distinct documents of its host on.
 LINE_DOCUMENTS = 10
+# A document is more than an edited copy if this share of its other lines, or of their words, is its own.
+DIFFERENT_PERCENT = 25
+# The first words of a line that stand for it in a sketch.
+START_WORDS = 5
 # A document needs this many words, and this share of its words, outside boilerplate lines.
 OWN_WORDS = 5
 OWN_PERCENT = 10
-# Copies of the boilerplate table over which a very frequent line's documents are spread.
+# Copies of a table of lines over which a very frequent line's documents are spread.
 SALTS = 8
 
 
@@ -90,17 +96,36 @@ def _normal(line: Column) -> Column:
 
 
 def _line_words(docs: DataFrame, host: str) -> DataFrame:
-    """One row per non-blank line: host, line hash, its words, and the document's sketch."""
+    """One row per non-blank line: document, host, hashes of the line and of its start, and its words."""
     normal = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _normal)
     lines = F.transform(F.filter(normal, lambda line: line != ""), lambda line: F.struct(
-        F.xxhash64(line).alias("line"),
+        F.xxhash64(line).alias("line"), F.xxhash64(F.substring_index(line, " ", START_WORDS)).alias("start"),
         (F.regexp_count(line, F.lit(r"[\x20\x09-\x0D]+")) + 1).cast("long").alias("n")))
-    return (
-        docs.select("doc_id", F.col(host).alias("host"), lines.alias("lines"))
-        .withColumn("sketch", F.array_max(F.transform("lines", lambda x: F.struct(x["n"], x["line"])))["line"])
-        # The outer form keeps Spark from adding a filter that would hash every line again.
-        .select("doc_id", "host", "sketch", F.inline_outer("lines")).where("line IS NOT NULL")
-    )
+    # The outer form keeps Spark from adding a filter that would hash every line again.
+    return docs.select("doc_id", F.col(host).alias("host"), F.inline_outer(lines)).where("line IS NOT NULL")
+
+
+def _marked(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+    """``lines`` joined with ``chosen`` lines of each host; those get a true ``chosen``."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    keys = chosen.select(F.xxhash64("host", "line").alias("key"), salts, F.lit(True).alias("chosen"))
+    return lines.withColumn("key", F.xxhash64("host", "line")).withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(SALTS))).join(
+        keys, ["key", "salt"], how)
+
+
+def _sketched(lines: DataFrame) -> DataFrame:
+    """``doc_id, host, line, n, sketch`` for each line that at least ``LINE_DOCUMENTS`` documents of its host hold."""
+    frequent = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents")).where(F.col("documents") >= LINE_DOCUMENTS)
+    line, own = F.struct("n", "line", "start"), F.col("chosen").isNull()
+    held = _marked(lines, frequent, "left").groupBy("doc_id", "host").agg(
+        F.max(line)["start"].alias("longest"), F.max(F.when(own, line))["start"].alias("longest_own"),
+        F.count("*").alias("all_lines"), F.count_if(own).alias("own_lines"),
+        F.sum("n").alias("all_words"), F.sum(F.when(own, F.col("n")).otherwise(0)).alias("own_words"),
+        F.collect_list(F.when(~own, F.struct("line", "n"))).alias("frequent"))
+    different = ((100 * F.col("own_lines") >= DIFFERENT_PERCENT * (F.col("all_lines") - 1))
+                 | (100 * F.col("own_words") >= DIFFERENT_PERCENT * (F.col("all_words") - F.col("n"))))
+    return held.select("*", F.inline("frequent")).select(
+        "doc_id", "host", "line", "n", F.coalesce(F.when(different, F.col("longest_own")), "longest").alias("sketch"))
 
 
 def boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -109,16 +134,11 @@ def boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:
     Gives the words in a document's boilerplate lines, and the lines' hashes. Documents
     without such lines get no row. A null host counts as one host.
     """
-    lines = saved(_line_words(docs, host), "lines")
+    lines = saved(_sketched(saved(_line_words(docs, host), "lines")), "frequent-lines")
     held = lines.groupBy("host", "line", "sketch").agg(F.count_distinct("doc_id").alias("documents"))
-    common = (
-        held.groupBy("host", "line").agg(F.count("*").alias("sketches"), F.sum("documents").alias("documents"))
-        .where((F.col("sketches") >= LINE_DOCUMENTS) & (2 * F.col("sketches") >= F.col("documents")))
-        .select(F.xxhash64("host", "line").alias("key"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    )
-    keyed = lines.select("doc_id", "n", "line", F.xxhash64("host", "line").alias("key"),
-                         F.pmod(F.hash("doc_id"), F.lit(SALTS)).alias("salt"))
-    return keyed.join(common, ["key", "salt"]).groupBy("doc_id").agg(
+    common = held.groupBy("host", "line").agg(F.count("*").alias("sketches"), F.sum("documents").alias("documents")).where(
+        (F.col("sketches") >= LINE_DOCUMENTS) & (2 * F.col("sketches") >= F.col("documents")))
+    return _marked(lines, common, "inner").groupBy("doc_id").agg(
         F.sum("n").alias("boilerplate_words"), F.collect_set("line").alias("boilerplate_lines"))
 
 
