@@ -20,6 +20,15 @@ def test_ratios_choose_the_section_without_semantic_tags():
     assert main_text(page) == "\n\n".join(["Head", LONG.strip(), LONG.strip(), "End."])
 
 
+def test_every_part_of_an_article_is_returned():
+    """However unequal its parts are, with or without an article element; links around it are left out."""
+    parts = f"<h1>Title</h1><div><p>{LONG * 9}</p><p>{LONG}</p></div><section><p>{LONG}</p><p>End.</p></section>"
+    expected = "\n\n".join(["Title", (LONG * 9).strip(), LONG.strip(), LONG.strip(), "End."])
+    for tag in ("article", "main", "div", "td"):
+        assert main_text(f"<body><div>{LINKS}</div><{tag}>{parts}</{tag}><div>{LINKS}</div></body>") == expected
+    assert main_text(f"<main><article><p>{LONG * 9}</p></article><article><p>{LONG}</p></article></main>").endswith("\n\n" + LONG.strip())
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain", "<", "<p>a</p></div></p>b", "<nav>x", "<article>" + "<p>word &amp; word</p>" * 20_000]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string").selectExpr("*", "1 AS text")

@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events into blocks. A block's
 ratio of text to tags, smoothed over its neighbours with a Gaussian, is high in
 running text and low in lists of links. Blocks above a threshold between the two
-clusters mark the content; the innermost section that holds most of it is the
-article, and all of that section's blocks are returned, short ones included.
+clusters mark the content. If an article or main element holds all of it, that
+element is the article, else the innermost section that does; all of its blocks
+are returned, short ones included.
 Elements that are never content, by tag or by class, are left out throughout.
 """
 
@@ -19,14 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
-# The share of the marked text that the article's section must hold.
-SECTION_SHARE = 0.8
 
 RAW = {"script", "style"}
 HIDDEN = {"head", "title", "nav", "footer", "aside", "form", "noscript", "template", "button", "select", "textarea", "iframe", "svg",
           "dialog", "menu", *RAW}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-SECTIONS = {"body", "main", "article", "section", "div", "table", "td"}
+ARTICLES = {"main", "article"}
+SECTIONS = {"body", *ARTICLES, "section", "div", "table", "td"}
 BLOCKS = {"address", "blockquote", "caption", "center", "dd", "details", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3",
           "h4", "h5", "h6", "header", "hr", "html", "li", "ol", "p", "pre", "summary", "th", "tr", "tbody", "thead", "ul", *SECTIONS, *HIDDEN}
 # Words in a class, id or role that name something other than the article.
@@ -44,6 +44,7 @@ class BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, int]] = []
         self.parents = [0]
+        self.articles: list[int] = []
         self._open: list[tuple[str, int, bool]] = []
         self._text: list[str] = []
         self._tags = self._section = 0
@@ -57,10 +58,10 @@ class BlockParser(HTMLParser):
         self._text = []
 
     def _is_hidden(self, tag: str, attributes: list) -> bool:
-        in_article = any(t in ("article", "main") for t, _, _ in self._open)
+        in_article = any(t in ARTICLES for t, _, _ in self._open)
         if tag in HIDDEN or tag == "header" and not in_article:
             return True
-        if tag in ("html", "body", "article", "main"):
+        if tag in ("html", "body", *ARTICLES):
             return False
         named = {w for k, v in attributes if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
         return bool(named & OTHER_PARTS) or not in_article and bool(named & PAGE_HEADS) or any(k == "hidden" for k, _ in attributes)
@@ -80,6 +81,8 @@ class BlockParser(HTMLParser):
         if tag in SECTIONS and not self._hidden:
             self.parents.append(self._section)
             self._section = len(self.parents) - 1
+            if tag in ARTICLES:
+                self.articles.append(self._section)
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
@@ -102,8 +105,12 @@ class BlockParser(HTMLParser):
 
 
 def content_blocks(blocks: list[tuple[str, int, int]]) -> np.ndarray:
-    """Whether each block belongs to the cluster with the higher smoothed text-to-tag ratio."""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in blocks], float)
+    """Whether each block belongs to the cluster with the higher smoothed text-to-tag ratio.
+
+    A link beside running text has a high smoothed ratio too, so the block's own must also be high, if any is.
+    """
+    # Logarithms keep one very long paragraph from pushing the others below the threshold.
+    ratios = np.log1p([len(text) / max(1, tags) for text, tags, _ in blocks])
     weight = np.convolve(np.ones(len(ratios)), SMOOTHING, "full")[2:-2]
     smooth = np.convolve(ratios, SMOOTHING, "full")[2:-2] / weight
     threshold = smooth.mean()
@@ -112,7 +119,9 @@ def content_blocks(blocks: list[tuple[str, int, int]]) -> np.ndarray:
         if not len(low) or (moved := (high.mean() + low.mean()) / 2) == threshold:
             break
         threshold = moved
-    return smooth >= min(threshold, smooth.max())
+    marked = smooth >= min(threshold, smooth.max())
+    running = marked & (ratios >= threshold)
+    return running if running.any() else marked
 
 
 def main_text(html: str | None) -> str:
@@ -123,12 +132,14 @@ def main_text(html: str | None) -> str:
     parser._end_block()
     if not parser.blocks:
         return ""
-    held = np.zeros(len(parser.parents))
-    for (text, _, section), marked in zip(parser.blocks, content_blocks(parser.blocks)):
-        held[section] += len(text) * bool(marked)
+    held = np.zeros(len(parser.parents), int)
+    for (_, _, section), marked in zip(parser.blocks, content_blocks(parser.blocks)):
+        held[section] += bool(marked)
     for section in range(len(held) - 1, 0, -1):
         held[parser.parents[section]] += held[section]
-    article = max(s for s in range(len(held)) if held[s] >= SECTION_SHARE * held[0])
+    whole = np.flatnonzero(held == held[0])
+    # Sections are numbered as they open: the first of these is the outermost, the last the innermost.
+    article = next((s for s in parser.articles if held[s] == held[0]), whole[-1])
     inside = np.zeros(len(held), dtype=bool)
     inside[article] = True
     for section in range(article + 1, len(held)):
