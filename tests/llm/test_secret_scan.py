@@ -40,3 +40,11 @@ def test_shared_examples_are_not_added(documents):
                      {0: "one", 1: "one", 2: "two", 3: "three", 4: "one"})
     rows = {r.doc_id: (r.spans, r.n_live, r.n_examples) for r in scan_secrets(docs, F.col("source"), F.col("lang")).collect()}
     assert rows[0] == ("mixed:2:35", 1, 0) and rows[4] == ("mixed:6:39", 1, 0) and rows[1] == rows[2] == rows[3] == ("", 0, 1)
+
+
+def test_a_value_in_many_repositories_of_one_owner_is_an_example(documents):
+    copied, owned = "Ex1" + "pL3kE7" * 5, "Zx9" + "aB3dE5" * 5
+    docs = documents([f"a {copied}"] * 5 + [f"a {owned}"] * 5, dict.fromkeys(range(10), "one"))
+    repository = F.when(F.col("doc_id") < 5, F.col("doc_id")).otherwise(F.col("doc_id") % 2)
+    rows = {r.doc_id: (r.n_live, r.n_examples) for r in scan_secrets(docs, F.col("source"), repository).collect()}
+    assert rows == {i: (0, 1) if i < 5 else (1, 0) for i in range(10)}

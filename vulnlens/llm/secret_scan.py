@@ -3,7 +3,8 @@
 Three patterns find assigned secrets, access keys and long hexadecimal strings.
 A fourth finds long tokens of mixed characters, which only count if they look
 owned: the hashes of all candidates are counted over the distinct repositories
-and owners that hold them, and a value that several owners share is an example.
+and owners that hold them, and a value that several owners share, or that is
+copied through many repositories, is an example.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ KINDS = (
     ("mixed", r"(?<![A-Za-z0-9+/_=-])(?=[^\x20\x09-\x0D]{0,200}[0-9])[A-Za-z0-9+/_=-]{24,}", 0, 24),
 )
 BASE_KINDS = 3
-# A value that this many owners hold is an example.
+# A value that this many owners hold, or this many repositories, is an example.
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 5
 
 
 def _spans(text: Column, number: int) -> Column:
@@ -70,8 +72,9 @@ def scan_secrets(docs: DataFrame, owner: Column, repository: Column) -> DataFram
         "secret", F.sha2("span.value", 256))
     holders = candidates.groupBy("secret", "owner", "repository").agg(F.count("*").alias("times"))
     owners = holders.groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-    spread = owners.groupBy("secret").agg(F.count("*").alias("owners"))
-    judged = candidates.join(spread, "secret").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    spread = owners.groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
+    judged = candidates.join(spread, "secret").withColumn(
+        "live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES))
     by_row = judged.groupBy("row").agg(
         F.collect_list(F.when(F.col("live") | (F.col("span.kind") < BASE_KINDS), F.col("span"))).alias("shown"),
         F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_examples"))
