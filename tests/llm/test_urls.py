@@ -37,3 +37,19 @@ def test_templates_learn_from_ruled_urls(spark):
                                                   *(f"http://b.com/y/{i}" for i in range(90))])), "page_id long, url string")
     verdicts = {r.page_id: r.verdict for r in module.judge_urls(pages, rules).collect()}
     assert verdicts[200] == "block" and verdicts[201] == "allow" and len(verdicts) == 292
+
+
+def test_new_and_deep_branches_follow_their_directory(spark):
+    """A page without a rule is blocked in a blocked directory, and not in its allowed neighbour, however deep they are."""
+    from vulnlens.llm import urls as module
+
+    rules = (("b.com", "/a/b/c/d/ads/old", "block"), ("b.com", "/a/b/c/d/news/old", "allow"))
+    urls = [f"http://b.com/a/b/c/d/{name}/old{i % 3}" for name in ("ads", "news") for i in range(60)]
+    urls += ["http://b.com/a/b/c/d/ads/new", "http://b.com/a/b/c/d/news/new"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {r.page_id: r.verdict for r in module.judge_urls(pages, rules).collect()}
+    assert (verdicts[120], verdicts[121]) == ("block", "allow") and len(verdicts) == 122
+
+
+def test_no_urls(spark):
+    assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

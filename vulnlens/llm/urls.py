@@ -3,7 +3,8 @@
 Per host, paths form a tree of segments. Numbers, hashes and segments that are
 one of many under their parent become wildcards, which leaves templates. A
 template is labelled by the rules' verdicts on its urls; templates under one
-parent whose block rates do not differ significantly are merged. A url without a
+parent whose block rates do not differ significantly are merged, and one without
+labels takes the rate of all templates under its parent. A url without a
 rule is blocked if its template's smoothed share of blocked urls is high enough.
 """
 
@@ -17,7 +18,6 @@ from vulnlens.llm.tables import saved
 # Host and path prefix, with the verdict for the host and its subdomains.
 RULES = (("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
          ("com", "/fr/", "allow"), ("com", "/de/", "block"))
-DEPTH = 4
 # A segment is variable if its parent has this many children and it has a smaller share of the parent's urls.
 MANY_CHILDREN = 20
 SIGNIFICANT = 1.96
@@ -43,16 +43,17 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> Column:
 
 
 def _segments(path: Column) -> Column:
-    """The first ``DEPTH`` segments of a path, with numbers and hashes as wildcards."""
+    """The segments of a path, with numbers and hashes as wildcards."""
     named = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.transform(F.slice(named, 1, DEPTH), lambda s: F.regexp_replace(
+    return F.transform(named, lambda s: F.regexp_replace(
         F.regexp_replace(s, r"^(?=[0-9a-f-]*[0-9])[0-9a-f-]{12,}(?=$|\.)", "{hash}"), r"^[0-9]+(?=$|\.)", "{number}"))
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
     """``shapes`` (``host, segments, n, ...``) with ``parent`` and ``template``, its segments generalised level by level."""
     tree = shapes.withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    for level in range(DEPTH):
+    depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(depth):
         tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
         children = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("urls"))
         whole = children.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("urls").alias("all"))
@@ -79,9 +80,13 @@ def template_verdicts(shapes: DataFrame) -> DataFrame:
     merged = marked.groupBy("host", "parent", F.when(F.col("similar"), "").otherwise(F.col("template")).alias("branch")).agg(
         F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     # Few labels pull a branch to an even share, which never blocks.
-    share = (F.col("blocked") + PRIOR_URLS / 2) / (F.col("labelled") + PRIOR_URLS)
-    branches = marked.select("host", "parent", "template", F.when(F.col("similar"), "").otherwise(F.col("template")).alias("branch"))
-    judged = branches.join(merged, ["host", "parent", "branch"]).select("host", "template", "parent", share.alias("blocked_share"))
+    def share(blocked: str, labelled: str) -> Column:
+        return (F.col(blocked) + PRIOR_URLS / 2) / (F.col(labelled) + PRIOR_URLS)
+
+    inherited = F.when(F.col("labelled") == 0, share("all_blocked", "all_labelled")).alias("inherited")
+    branches = marked.select("host", "parent", "template", inherited, F.when(F.col("similar"), "").otherwise(F.col("template")).alias("branch"))
+    judged = branches.join(merged, ["host", "parent", "branch"]).select("host", "template", "parent",
+                                                                        F.coalesce("inherited", share("blocked", "labelled")).alias("blocked_share"))
     return tree.join(judged, ["host", "parent", "template"]).select("host", "segments", "template", "blocked_share")
 
 
@@ -89,7 +94,7 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """``page_id, host, path, rule, verdict, template`` for every row of ``pages`` (``page_id``, ``url``).
 
     A null url, or one without ``://``, has an empty host and path, fits no rule
-    and is allowed, as is any url whose template has no labelled urls.
+    and is allowed, as is any url without a rule if no template under its parent has labelled urls.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path"))
