@@ -9,6 +9,7 @@ from vulnlens.llm.decontamination import judge_contamination
 from vulnlens.llm.main_text import extract_main_text
 from vulnlens.llm.mixing import plan_mix
 from vulnlens.llm.near_duplicates import near_duplicate_classes
+from vulnlens.llm.packing import pack_documents
 from vulnlens.llm.quality import judge_quality
 from vulnlens.llm.quality_classifier import score_quality
 from vulnlens.llm.secret_scan import scan_secrets
@@ -66,3 +67,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all ``documents`` into near-duplicate components and mark the one of each that stays."""
     return near_duplicate_classes(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all ``documents`` into training sequences and digest each piece's ids."""
+    return pack_documents(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset")

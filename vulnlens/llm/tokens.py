@@ -11,11 +11,12 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlens.llm.files import locate, new_file
@@ -30,6 +31,9 @@ END_OF_DOCUMENT = 0
 FILE_TOKENS = 8_000_000
 KNOWN_PIECES = 400_000
 READ_TOKENS = 1_000_000
+JOINED_PIECES = 64
+# How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 _MANIFEST = "part long, number long, path string, n_tokens long"
 
@@ -47,12 +51,15 @@ class PieceEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        self._has_space = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._has_space[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self._forget()
 
     def _forget(self) -> None:
         self.clear()
         self[None] = 0
-        self._new: list[str] = []
+        self._new: list[str] = []  # in the order of their places
         self._ids, self._begin = np.array([END_OF_DOCUMENT], np.uint32), np.array([0, 1])
 
     def __missing__(self, piece: str | tuple[str]) -> int:
@@ -74,6 +81,25 @@ class PieceEncoder(dict):
         pieces.append(None)
         return pieces
 
+    def _learn(self) -> None:
+        """Encode the new pieces.
+
+        Those with no space but the first are joined and encoded together, which takes
+        a fraction of the time and memory of one call each. Each begins at the only
+        kind of token with a space in front. The other pieces are encoded alone.
+        """
+        found, lengths = [], []
+        for is_word, run in groupby(self._new, lambda piece: piece.rfind(" ") == 0):
+            pieces, step = list(run), JOINED_PIECES if is_word else 1
+            for at in range(0, len(pieces), step):
+                ids = self._tokenizer.encode("".join(pieces[at: at + step]), add_special_tokens=False).ids
+                found.append(np.array(ids, np.uint32))
+                begin = np.flatnonzero(self._has_space[found[-1]]) if is_word else [0]
+                lengths.append(np.diff(begin, append=len(ids)))
+        self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(np.concatenate(lengths))])
+        self._ids = np.concatenate([self._ids, *found])
+        self._new = []
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each with the end of document, and the number of each."""
         if len(self) > KNOWN_PIECES:
@@ -85,11 +111,7 @@ class PieceEncoder(dict):
             counts.append(len(own))
         places = np.fromiter(map(self.__getitem__, pieces), np.int64, len(pieces))
         if self._new:
-            new = [e.ids for e in self._tokenizer.encode_batch(self._new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, new), np.int64, len(new))
-            self._begin = np.concatenate([self._begin, self._begin[-1] + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, np.fromiter((i for ids in new for i in ids), np.uint32, int(lengths.sum()))])
-            self._new = []
+            self._learn()
         lengths = self._begin[places + 1] - self._begin[places]
         upto = np.cumsum(lengths)
         ids = self._ids[np.repeat(self._begin[places] - upto + lengths, lengths) + np.arange(int(upto[-1]))]
@@ -97,7 +119,13 @@ class PieceEncoder(dict):
         return ids, np.diff(ends, prepend=0)
 
 
-def _text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+def broadcast_tokenizer(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast:
+    """The text of a tokenizer file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
+    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def text_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     for batch in batches:
         ids, texts, size = [], [], 0
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
@@ -124,7 +152,7 @@ def _written(folder: str, tokenizer_json):
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number, doc_ids, ids, lengths, size = PieceEncoder(tokenizer_json.value), 0, [], [], [], 0
-        for names, texts in _text_runs(batches):
+        for names, texts in text_runs(batches):
             found, counts = encoder.encode(texts)
             doc_ids += names
             ids.append(found)
@@ -147,8 +175,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str | None = None, order:
     and rows with the same id are ordered by text. Each document ends with id 0.
     """
     spark = docs.sparkSession
-    with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-        tokenizer = spark.sparkContext.broadcast(file.read())
+    tokenizer = broadcast_tokenizer(spark, tokenizer_path)
     keys = [key.alias(f"key{i}") for i, key in enumerate(order)]
     by = [f"key{i}" for i in range(len(keys))] or ["doc_id", F.xxhash64("text")]
     ordered = docs.select("doc_id", "text", *keys).repartitionByRange(*by).sortWithinPartitions(*by).select("doc_id", "text")
