@@ -1,5 +1,7 @@
 """Main text of pages made up for the test."""
 
+import time
+
 from vulnlens.llm.main_text import extract_main_text, main_text
 
 LINKS = "<ul>" + "".join(f"<li><a href='/{i}'>Link {i}</a></li>" for i in range(8)) + "</ul>"
@@ -29,6 +31,24 @@ def test_every_part_of_an_article_is_returned():
     assert main_text(f"<main><article><p>{LONG * 9}</p></article><article><p>{LONG}</p></article></main>").endswith("\n\n" + LONG.strip())
 
 
+def test_frames_of_the_whole_page_are_not_hidden():
+    """A class that describes an element by its sidebar, or a form around everything, hides no article."""
+    article, bare = f"<article><p>{LONG}</p><p>End.</p></article>", f"<div><p>{LONG}</p><p>End.</p></div>"
+    expected = LONG.strip() + "\n\nEnd."
+    for frame in ("<div class='has-sidebar'>", "<div class='entry no-comments'>", "<form id='page'>", "<div class='layout sidebar-left'>"):
+        side = f"<div class='sidebar'>{LINKS}<p>{LONG}</p></div>"
+        assert main_text(f"<body>{frame}{article}{side}") == expected
+        assert main_text(f"<body>{frame}{bare}{LINKS}") == expected
+    comments = f"<div class='comments'><article><p>{LONG * 3}</p></article></div>"
+    assert main_text(f"<body>{article}{comments}<form><p>{LONG * 3}</p></form>") == expected
+
+
+def test_time_grows_with_the_page_even_if_no_tag_is_closed():
+    started = time.process_time()
+    assert main_text("<div>" * 50_000 + "a" + "</b></p>" * 50_000) == "a"
+    assert time.process_time() - started < 10
+
+
 def test_odd_pages(spark):
     html = [None, "", "plain", "<", "<p>a</p></div></p>b", "<nav>x", "<article>" + "<p>word &amp; word</p>" * 20_000]
     pages = spark.createDataFrame([(i, None, h) for i, h in enumerate(html)], "page_id long, url string, html string").selectExpr("*", "1 AS text")
