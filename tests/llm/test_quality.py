@@ -64,6 +64,18 @@ def test_a_notice_longer_than_every_other_line_is_boilerplate(documents):
     assert kept == {i: "\n".join(own[i]) if i < 60 else texts[i] for i in range(80)}
 
 
+def test_pages_that_open_alike_have_the_same_boilerplate_as_others(documents):
+    rng = random.Random(6)
+
+    def sentence(n=12):
+        return " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+
+    menu = [sentence(6) for _ in range(3)]
+    pages = ["\n".join([*menu, f"The agency reported today that {sentence(30)}", sentence()]) for _ in range(200)]
+    rows = quality.judge_quality(documents(pages, dict.fromkeys(range(200), "host"))).collect()
+    assert {(r.boilerplate_words, r.kept) for r in rows} == {(18, True)}
+
+
 def test_kept_documents_keep_their_columns(documents):
     docs = documents([None, "", " ".join(f"w{i}" for i in range(30))]).selectExpr("*", "1 AS n_words", "2 AS kept", "3 AS boilerplate_lines")
     kept = quality.keep_good_documents(docs)

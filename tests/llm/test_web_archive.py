@@ -21,6 +21,14 @@ def test_round_trip(spark, monkeypatch):
     assert wa.read_archives(wa.write_archives(pages.limit(0))).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_payloads(spark):
+    a, b, c = "a" * 200, "b" * 200, "c" * 200
+    pages = spark.createDataFrame([(1, "", a), (2, "", a), (2, "", b), (3, "", b), (3, "", c)], "page_id long, url string, html string")
+    got = sorted((r.page_id, r.payload_digest, r.refers_to or 0) for r in wa.read_archives(wa.write_archives(pages)).collect())
+    digest = {x: hashlib.sha256(x.encode()).hexdigest() for x in (a, b, c)}
+    assert got == sorted([(1, digest[a], 0), (2, digest[a], 1), (2, digest[b], 0), (3, digest[b], 2), (3, digest[c], 0)])
+
+
 def test_records_are_separate_gzip_members():
     page = {"page_id": 1, "url": "http://a", "html": "<p>é", "payload_digest": "0", "refers_to": None}
     raw = wa.warc_record(page, "2024-01-01T00:00:00Z")

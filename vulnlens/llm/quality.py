@@ -5,11 +5,11 @@ documents that hold it. Lines above the limit are boilerplate: they are removed,
 and a document left with too little text of its own is rejected.
 
 Copies of one document must not make its lines look like boilerplate. Each
-document therefore counts under a sketch, how its longest own line begins; own
-lines are those that few documents hold. Copies mostly share the sketch, even if
-a word of the line was edited, documents that only have a menu or a notice in
-common do not. A copy with hardly any lines of its own counts under its longest
-line of all. A line is boilerplate if enough sketches hold it and they are at
+document therefore counts under a sketch, the least hash of five words in a row in
+its own lines; own lines are those that few documents hold. Copies mostly share
+the sketch, even if some words were edited; documents that only have a menu, a
+notice or common phrases in common do not. A copy with hardly any lines of its own
+counts under the least hash in all of its lines. A line is boilerplate if enough sketches hold it and they are at
 least half as many as the documents.
 """
 
@@ -27,8 +27,6 @@ MAX_REPEATED_PERCENT = 30
 LINE_DOCUMENTS = 10
 # A document is more than an edited copy if this share of its other lines, or of their words, is its own.
 DIFFERENT_PERCENT = 25
-# The first words of a line that stand for it in a sketch.
-START_WORDS = 5
 # A document needs this many words, and this share of its words, outside boilerplate lines.
 OWN_WORDS = 5
 OWN_PERCENT = 10
@@ -95,12 +93,20 @@ def _normal(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(" \t\x0b\x0c\r")))
 
 
+def _least_shingle(hashes: Column) -> Column:
+    """The least hash of five words in a row, from the hashes of a line's words; that of its last words if it has fewer."""
+    fours = _doubled(_doubled(hashes, 1), 2)
+    fives = F.zip_with(fours, F.slice(hashes, 5, F.greatest(F.size(hashes) - 4, F.lit(0))), lambda a, b: F.xxhash64(a, b))
+    return F.array_min(F.slice(fives, 1, F.greatest(F.size(hashes) - 4, F.lit(1))))
+
+
 def _line_words(docs: DataFrame, host: str) -> DataFrame:
-    """One row per non-blank line: document, host, hashes of the line and of its start, and its words."""
+    """One row per non-blank line: document, host, hash of the line, the least one of its shingles, and its words."""
     normal = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _normal)
-    lines = F.transform(F.filter(normal, lambda line: line != ""), lambda line: F.struct(
-        F.xxhash64(line).alias("line"), F.xxhash64(F.substring_index(line, " ", START_WORDS)).alias("start"),
-        (F.regexp_count(line, F.lit(r"[\x20\x09-\x0D]+")) + 1).cast("long").alias("n")))
+    hashed = F.transform(F.filter(normal, lambda line: line != ""), lambda line: F.struct(
+        F.xxhash64(line).alias("line"), F.transform(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w)).alias("words")))
+    lines = F.transform(hashed, lambda x: F.struct(
+        x["line"].alias("line"), _least_shingle(x["words"]).alias("least"), F.size(x["words"]).cast("long").alias("n")))
     # The outer form keeps Spark from adding a filter that would hash every line again.
     return docs.select("doc_id", F.col(host).alias("host"), F.inline_outer(lines)).where("line IS NOT NULL")
 
@@ -116,16 +122,16 @@ def _marked(lines: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
 def _sketched(lines: DataFrame) -> DataFrame:
     """``doc_id, host, line, n, sketch`` for each line that at least ``LINE_DOCUMENTS`` documents of its host hold."""
     frequent = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents")).where(F.col("documents") >= LINE_DOCUMENTS)
-    line, own = F.struct("n", "line", "start"), F.col("chosen").isNull()
+    own = F.col("chosen").isNull()
     held = _marked(lines, frequent, "left").groupBy("doc_id", "host").agg(
-        F.max(line)["start"].alias("longest"), F.max(F.when(own, line))["start"].alias("longest_own"),
+        F.min("least").alias("least"), F.min(F.when(own, F.col("least"))).alias("least_own"), F.max("n").alias("n"),
         F.count("*").alias("all_lines"), F.count_if(own).alias("own_lines"),
         F.sum("n").alias("all_words"), F.sum(F.when(own, F.col("n")).otherwise(0)).alias("own_words"),
         F.collect_list(F.when(~own, F.struct("line", "n"))).alias("frequent"))
     different = ((100 * F.col("own_lines") >= DIFFERENT_PERCENT * (F.col("all_lines") - 1))
                  | (100 * F.col("own_words") >= DIFFERENT_PERCENT * (F.col("all_words") - F.col("n"))))
-    return held.select("*", F.inline("frequent")).select(
-        "doc_id", "host", "line", "n", F.coalesce(F.when(different, F.col("longest_own")), "longest").alias("sketch"))
+    sketch = F.coalesce(F.when(different, F.col("least_own")), "least").alias("sketch")
+    return held.select("doc_id", "host", sketch, F.inline("frequent"))
 
 
 def boilerplate(docs: DataFrame, host: str = "source") -> DataFrame:

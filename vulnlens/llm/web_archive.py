@@ -25,16 +25,17 @@ from vulnlens.session import run_folder
 # Smaller payloads cost less than a revisit record's headers.
 MIN_REVISIT_BYTES = 100
 FILE_BYTES = 256 << 20
-READ_BYTES = 1 << 20
+# The rest of what was read is copied for each record, so this is small.
+READ_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 _RECORDS = "page_id long, record_id string, record_type string, payload_digest string, payload_bytes long, refers_to_record string"
 
 
-def record_id(page_id: int | None) -> str:
-    """A page's record id; pages without an id get a new one each time."""
-    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, f'page {page_id}')}>"
+def record_id(page_id: int | None, payload_digest: str) -> str:
+    """The record id of a page's payload; pages without an id get a new one each time."""
+    return f"<urn:uuid:{uuid.uuid4() if page_id is None else uuid.uuid5(uuid.NAMESPACE_OID, f'page {page_id} {payload_digest}')}>"
 
 
 def warc_record(page: dict, date: str) -> bytes:
@@ -43,11 +44,11 @@ def warc_record(page: dict, date: str) -> bytes:
     url = "".join(c if " " < c < "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in page["url"])
     block = HTTP_HEAD + (b"" if revisit else payload)
     headers = {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(page["page_id"]), "WARC-Date": date,
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(page["page_id"], page["payload_digest"]), "WARC-Date": date,
         "WARC-Target-URI": url or "about:blank", "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "Content-Type": "application/http; msgtype=response", "Content-Length": str(len(block))}
     if revisit:
-        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["refers_to"])}
+        headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["refers_to"], page["payload_digest"])}
     if page["page_id"] is not None:
         headers["Page-ID"] = str(page["page_id"])
     head = "WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()) + "\r\n"
@@ -70,11 +71,12 @@ def read_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload an earlier page has."""
+    """``page_id, payload_digest, refers_to`` of the pages whose payload an earlier page has."""
     heads = saved(pages.where("page_id IS NOT NULL").select("page_id", "payload_digest").where(
         F.octet_length("html") >= MIN_REVISIT_BYTES), "heads")
     first = heads.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to < last")
-    return heads.join(first.drop("last"), "payload_digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return heads.join(first.drop("last"), "payload_digest").where("page_id > refers_to").select(
+        "page_id", "payload_digest", "refers_to").distinct()
 
 
 def _archive(folder: str, date: str):
@@ -104,12 +106,13 @@ def _archive(folder: str, date: str):
 def write_archives(pages: DataFrame, date: dt.datetime | None = None) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) to archives; returns their ``path`` and number of ``records``.
 
-    A null html is an empty payload. Rows without ``page_id`` are responses.
+    A null html is an empty payload. Rows without ``page_id`` are responses. Rows that
+    share an id keep their own payloads.
     """
     date = f"{(date or dt.datetime.now(dt.UTC)):%Y-%m-%dT%H:%M:%SZ}"
     html = F.coalesce("html", F.lit(""))
     full = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), html.alias("html"), F.sha2(html, 256).alias("payload_digest"))
-    planned = full.join(revisits(full), "page_id", "left")
+    planned = full.join(revisits(full), ["page_id", "payload_digest"], "left")
     return saved(planned.mapInArrow(_archive(run_folder(pages.sparkSession, "archives"), date), "path string, records long"), "archives")
 
 
