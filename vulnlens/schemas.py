@@ -15,19 +15,30 @@ _METRIC = (
     " cvssData:struct<version:string, vectorString:string>>>"
 )
 
-# One row per CVE record of an NVD API pull. ``cvssMetricV4`` is the key some
-# clients use for v4.0 metrics; it is read when present and NULL otherwise.
+_NVD_FIELDS = {
+    "descriptions": "array<struct<lang:string, value:string>>",
+    # ``cvssMetricV4`` is the key some clients use for v4.0 metrics; it is read when present and NULL otherwise.
+    "metrics": (f"struct<cvssMetricV40:{_METRIC}, cvssMetricV4:{_METRIC},"
+                f" cvssMetricV31:{_METRIC}, cvssMetricV30:{_METRIC}, cvssMetricV2:{_METRIC}>"),
+    "references": "array<struct<url:string, source:string, tags:array<string>>>",
+    "weaknesses": "array<struct<source:string, type:string, description:array<struct<lang:string, value:string>>>>",
+    "configurations": "string",
+}
+
+# One row per CVE record of an NVD API pull.
 _NVD_RECORDS_DDL = (
     "landing_id bigint, pulled_at timestamp_ntz, pull_kind string, start_index bigint,"
     " total_results bigint, page_pos int, cve_id string, source_identifier string,"
-    " published string, last_modified string, vuln_status string,"
-    " descriptions array<struct<lang:string, value:string>>,"
-    f" metrics struct<cvssMetricV40:{_METRIC}, cvssMetricV4:{_METRIC},"
-    f" cvssMetricV31:{_METRIC}, cvssMetricV30:{_METRIC}, cvssMetricV2:{_METRIC}>,"
-    " references array<struct<url:string, source:string, tags:array<string>>>,"
-    " weaknesses array<struct<source:string, type:string,"
-    " description:array<struct<lang:string, value:string>>>>,"
-    " configurations string"
+    " published string, last_modified string, vuln_status string, "
+    + ", ".join(f"{name} {kind}" for name, kind in _NVD_FIELDS.items())
+)
+
+# One API response page, with the folders that name its pull.
+_NVD_PAGE_DDL = (
+    "startIndex bigint, totalResults bigint, vulnerabilities array<struct<cve:struct<"
+    "id:string, sourceIdentifier:string, published:string, lastModified:string, vulnStatus:string, "
+    + ", ".join(f"{name}:{kind}" for name, kind in _NVD_FIELDS.items())
+    + ">>>, pull_kind string, pull_time string"
 )
 
 # One row per file of a CVE record repository checkout.

@@ -17,4 +17,6 @@ def read_landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     The schema is never inferred; columns the file lacks (for example an
     optional nested metric key) read as NULL.
     """
-    return spark.read.schema(schemas.landed(name)).parquet(landed_path(tables_dir, name))
+    schema = schemas.landed(name)
+    # Folders of a partitioned table may name further columns.
+    return spark.read.schema(schema).parquet(landed_path(tables_dir, name)).select(*schema.names)
