@@ -89,10 +89,10 @@ def upsert_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nvd_snapshot(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The NVD snapshot as of ``as_of`` as a lazy plan (no write)."""
+                 policy: Policy = DEFAULT_POLICY, columns: tuple[str, ...] = snap.SNAPSHOT_ORDER[4:]) -> DataFrame:
+    """The NVD snapshot as of ``as_of``, with these catalog ``columns``, as a lazy plan (no write)."""
     nvd = _nvd(spark, tables_dir)
-    return snap.rebuild_snapshot(nvd, run.resolve_as_of(nvd, as_of), policy)
+    return snap.rebuild_snapshot(nvd, run.resolve_as_of(nvd, as_of), policy, columns)
 
 
 def refresh_catalog(spark: SparkSession, nvd: DataFrame, snapshots: str, as_of: dt.date,

@@ -39,17 +39,17 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
 
 
 def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-           policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """``CVE_ID`` with base and temporal score and severity; reads no descriptions or other catalog texts."""
+           policy: Policy = DEFAULT_POLICY, also: tuple[str, ...] = ()) -> DataFrame:
+    """``CVE_ID`` with base and temporal score and severity, and the signals ``also``; reads no descriptions or other catalog texts."""
     src = inputs.load_sources(spark, tables_dir)
     as_of = run.resolve_as_of(src.nvd, as_of)
     snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, rules.NVD_INPUTS)
     flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
         "Mitre_CVE_ID", "path", *rules.MITRE_INPUTS)
     rows = catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
-    vectors = materialize(rescore.apply_rules(rows, policy).select(*rescore.SCORED_COLUMNS))
+    vectors = materialize(rescore.apply_rules(rows, policy).select(*rescore.SCORED_COLUMNS, *also))
     return rescore.score(vectors, policy).select(
-        "CVE_ID", "base_score", "base_severity", "temporal_score", "temporal_severity")
+        "CVE_ID", "base_score", "base_severity", "temporal_score", "temporal_severity", *also)
 
 
 def report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
