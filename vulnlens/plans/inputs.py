@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlens.policy import DEFAULT_POLICY, Policy
-from vulnlens.sources import feeds
+from vulnlens.sources import feed_downloads, feeds
 from vulnlens.sources.landed import read_landed
 
 
@@ -39,6 +39,19 @@ def load_sources(spark: SparkSession, tables_dir: str) -> Sources:
     return Sources(spark, tables_dir)
 
 
+def sources_as_of(spark: SparkSession, tables_dir: str, as_of: dt.date) -> Sources:
+    """The landed catalogs, with every feed's table as its latest stored download up to ``as_of`` had it."""
+    src, downloads = load_sources(spark, tables_dir), read_landed(spark, tables_dir, "feed_downloads")
+    fields = {table: field for field, table in TABLES.items()}
+    # One row per feed.
+    latest = downloads.where(F.col("run_date") <= F.lit(as_of)).groupBy("feed").agg(F.max("run_date").alias("run_date"))
+    dates = {row.feed: row.run_date for row in latest.collect()}
+    for feed, (table, _) in feed_downloads.FEEDS.items():
+        file = downloads.where(F.col("run_date") == F.lit(dates.get(feed)).cast("date"))
+        setattr(src, fields[table], feed_downloads.feed_table(file, feed).drop("run_date"))
+    return src
+
+
 def feed_id_frames(src: Sources, as_of: dt.date, max_age: int = 1) -> dict[str, DataFrame]:
     """Per feed, one (feed, CVE_ID) row per mention, ids as each feed defines them."""
     epss = feeds.latest_dated_partition(src.epss, as_of, max_age).select(F.col("cve").alias("CVE_ID"))

@@ -39,9 +39,12 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
 
 
 def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-           policy: Policy = DEFAULT_POLICY, also: tuple[str, ...] = ()) -> DataFrame:
-    """``CVE_ID`` with base and temporal score and severity, and the signals ``also``; reads no descriptions or other catalog texts."""
-    src = inputs.load_sources(spark, tables_dir)
+           policy: Policy = DEFAULT_POLICY, also: tuple[str, ...] = (), src: inputs.Sources | None = None) -> DataFrame:
+    """``CVE_ID`` with base and temporal score and severity, and the signals ``also``; reads no descriptions or other catalog texts.
+
+    ``src`` replaces the landed tables.
+    """
+    src = src or inputs.load_sources(spark, tables_dir)
     as_of = run.resolve_as_of(src.nvd, as_of)
     snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, rules.NVD_INPUTS)
     flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
@@ -251,6 +254,32 @@ def publish_reports(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     return back.select(*rescore.TRIAGE_COLUMNS)
 
 
+SEVERITIES = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
+
+
+def rescore_diff(spark: SparkSession, tables_dir: str, before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
+    """How each CVE's temporal severity changed between the runs of two dates, each with the feeds as they were then.
+
+    By default, the last run with stored feed downloads and the run of the day before.
+    """
+    if after is None:
+        after = read_landed(spark, tables_dir, "feed_downloads").agg(F.max("run_date")).first()[0]
+        if after is None:
+            raise RuntimeError("no feed download has landed")
+    before = before or after - dt.timedelta(days=1)
+
+    def run_of(day: dt.date, name: str) -> DataFrame:
+        table = scores(spark, tables_dir, day, src=inputs.sources_as_of(spark, tables_dir, day))
+        return table.select("CVE_ID", F.col("temporal_severity").alias(f"severity_{name}"), F.col("temporal_score").alias(f"score_{name}"),
+                            F.lit(True).alias(f"in_{name}"))
+
+    old, new = [F.array_position(F.array(*map(F.lit, SEVERITIES)), F.col(f"severity_{name}")) for name in ("before", "after")]
+    change = (F.when(F.col("in_before").isNull(), "new").when(F.col("in_after").isNull(), "gone").when(new > old, "up").when(new < old, "down")
+              .when(old.isNull() & new.isNotNull(), "scored").when(old.isNotNull() & new.isNull(), "unscored").otherwise("same"))
+    return run_of(before, "before").join(run_of(after, "after"), "CVE_ID", "full").select(
+        "CVE_ID", "severity_before", "severity_after", "score_before", "score_after", change.alias("change"))
+
+
 # --- look-ups ------------------------------------------------------------------
 
 def normalised_id(column: str) -> F.Column:

@@ -102,6 +102,9 @@ _WATCHLIST_DDL = (
 )
 
 # Raw documents of the feeds as their publishers serve them.
+# One row per entry of a feed's daily file; ``entry`` is a row of the feed's own table as JSON.
+_FEED_DOWNLOADS_DDL = ("row_id bigint, feed string, run_date date, landed_at timestamp_ntz, entry string")
+
 _KEV_DOCUMENT_DDL = (
     "catalogVersion string,"
     " vulnerabilities array<struct<cveID:string, knownRansomwareCampaignUse:string>>"
@@ -123,6 +126,7 @@ _TABLES = {
     "nuclei_templates": "NUCLEI_TEMPLATES",
     "vulncheck_kev": "VULNCHECK_KEV",
     "watchlist": "WATCHLIST",
+    "feed_downloads": "FEED_DOWNLOADS",
 }
 
 

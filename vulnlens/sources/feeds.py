@@ -2,7 +2,7 @@
 
 Each ``*_ids`` function returns one row per mention (no dedupe) with the
 feed's flag columns, so that several feeds can be combined and reduced in a
-single aggregation. The ``feed_*`` functions reduce one feed on its own.
+single aggregation; ``keep`` names columns to carry along. The ``feed_*`` functions reduce one feed on its own.
 """
 
 from __future__ import annotations
@@ -21,9 +21,10 @@ POC_ID = r"CVE-\d{4}-\d+"
 NO_POC_SENTENCE = "No PoCs found on GitHub currently."
 
 
-def kev_ids(kev: DataFrame) -> DataFrame:
+def kev_ids(kev: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """CVE_ID, KEV=1, ransomware flag (exactly 'Known') and the catalog's data date."""
     return kev.select(
+        *keep,
         F.col("cve_id").alias("CVE_ID"),
         F.lit(1).alias("KEV"),
         F.when(F.col("known_ransomware_campaign_use") == "Known", 1).otherwise(0).alias("Ransomware_Affiliation"),
@@ -106,21 +107,21 @@ def epss_threshold(epss_rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     )
 
 
-def exploitdb_ids(rows: DataFrame) -> DataFrame:
+def exploitdb_ids(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The first CVE id in each codes value; rows without one give nothing."""
     first = F.regexp_substr(F.col("codes"), F.lit(EXPLOITDB_ID))
-    return rows.where(F.col("codes").isNotNull()).select(first.alias("CVE_ID")).where(
+    return rows.where(F.col("codes").isNotNull()).select(*keep, first.alias("CVE_ID")).where(
         F.col("CVE_ID").isNotNull()
     ).withColumn("ExploitDB", F.lit(1))
 
 
-def metasploit_ids(modules: DataFrame) -> DataFrame:
+def metasploit_ids(modules: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every reference starting with 'CVE-', taken whole."""
-    refs = modules.select(F.explode("references").alias("CVE_ID"))
+    refs = modules.select(*keep, F.explode("references").alias("CVE_ID"))
     return refs.where(F.col("CVE_ID").startswith("CVE-")).withColumn("Metasploit_Module", F.lit(1))
 
 
-def github_poc_ids(files: DataFrame) -> DataFrame:
+def github_poc_ids(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Ids of index files that list a code repository for that same id.
 
     The file sits directly in a four-digit folder and ends in .md; after the
@@ -137,28 +138,28 @@ def github_poc_ids(files: DataFrame) -> DataFrame:
         & (stem != "")
         & ~F.col("content").contains(NO_POC_SENTENCE)
     )
-    return counting.select(stem.alias("CVE_ID"), F.lit(1).alias("POC_In_Github"))
+    return counting.select(*keep, stem.alias("CVE_ID"), F.lit(1).alias("POC_In_Github"))
 
 
-def project_zero_ids(tree: DataFrame) -> DataFrame:
+def project_zero_ids(tree: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The first 'CVE-dddd-' match (digits optional) of each non-empty path."""
     first = F.regexp_substr(F.col("path"), F.lit(PROJECT_ZERO_ID))
-    return tree.where(F.col("path") != "").select(first.alias("CVE_ID")).where(
+    return tree.where(F.col("path") != "").select(*keep, first.alias("CVE_ID")).where(
         F.col("CVE_ID").isNotNull()
     ).withColumn("Google_Project_Zero", F.lit(1))
 
 
-def nuclei_ids(templates: DataFrame) -> DataFrame:
+def nuclei_ids(templates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """template_id as written."""
-    return templates.select(F.col("template_id").alias("CVE_ID"), F.lit(1).alias("Nuclei")).where(
+    return templates.select(*keep, F.col("template_id").alias("CVE_ID"), F.lit(1).alias("Nuclei")).where(
         F.col("CVE_ID").isNotNull()
     )
 
 
-def vulncheck_ids(records: DataFrame) -> DataFrame:
+def vulncheck_ids(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every element of every record's cve array; NULL arrays and elements give nothing."""
     return (
-        records.select(F.explode("cve").alias("CVE_ID"))
+        records.select(*keep, F.explode("cve").alias("CVE_ID"))
         .where(F.col("CVE_ID").isNotNull())
         .withColumn("Vulncheck_KEV", F.lit(1))
     )
