@@ -24,9 +24,24 @@ def test_rows_valid_on_a_day_are_its_snapshot(spark, tiny):
     assert all(a[3:] != b[3:] for a, b in zip(by_id, by_id[1:]) if a[0] == b[0])
 
 
+def test_a_new_full_pull_ends_what_it_no_longer_lists(spark, tiny):
+    """An entry rejected between two full pulls is in no snapshot from the second on, however that is built."""
+    landed = read_landed(spark, tiny, "nvd_records").where("pull_kind = 'full'")
+    last = snap.rebuild_snapshot(landed, dt.date(2024, 3, 1)).agg(F.max("NVD_CVE_ID")).first()[0]
+    again = landed.withColumn("pulled_at", F.expr("pulled_at + INTERVAL 9 DAYS")).withColumn("landing_id", F.col("landing_id") + 10**9).withColumn(
+        "vuln_status", F.when(F.col("cve_id") == last, "Rejected").otherwise(F.col("vuln_status")))
+    nvd = landed.unionByName(again)
+    ninth, tenth = dt.date(2024, 3, 9), dt.date(2024, 3, 10)
+    before, after = snap.rebuild_snapshot(nvd, ninth), snap.rebuild_snapshot(nvd, tenth)
+    assert {r[0] for r in before.select("NVD_CVE_ID").collect()} - {r[0] for r in after.select("NVD_CVE_ID").collect()} == {last}
+    rows = [sorted(t.select("NVD_CVE_ID", "landing_id", "NVD_vectorString").collect()) for t in (after, snap.advance_snapshot(before, nvd, tenth))]
+    assert rows[0] == rows[1]
+
+
 def test_checkout_files_are_landed_as_they_are(spark):
     root = tempfile.mkdtemp(prefix="vulnlens-checkout-")
-    files = {"2024/CVE-2024-1.md": b"a\r\n\n", "2024/deep er/x%20y.txt": "\u00e9\n".encode(), "top.json": b" ", "2024/bad.json": b"\xff{"}
+    files = {"2024/CVE-2024-1.md": b"a\r\n\n", "2024/deep er/x%20y.txt": "\u00e9\n".encode(), "top.json": b" ", "2024/bad.json": b"\xff{",
+             ".git/config": b"[core]", "_x/.hidden": b"h", "2024/1/2/3/empty.json": b"", "_top": b""}
     for path, content in files.items():
         os.makedirs(os.path.dirname(os.path.join(root, path)), exist_ok=True)
         with open(os.path.join(root, path), "wb") as file:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import nvd as nvd_ops
 from vulnlens.policy import DEFAULT_POLICY, Policy
+from vulnlens.session import materialize
 from vulnlens.sources import feeds as feed_src
 
 FLAG_COLUMNS = (
@@ -112,10 +113,11 @@ def catalog_outer_join(snapshot: DataFrame, mitre_flat: DataFrame) -> DataFrame:
 
     Expressed as a left outer join of the MITRE rows onto the one-row-per-id
     snapshot plus the snapshot ids MITRE lacks, so that a hot MITRE key can
-    be split by adaptive skew handling (a full outer join cannot be).
+    be split by adaptive skew handling (a full outer join cannot be). Both
+    joins read the narrow sides from a written copy: each source is scanned once.
     """
-    nvd = snapshot.select(F.col("NVD_CVE_ID").alias("__nvd_id"), F.col("landing_id").alias("nvd_landing_id"))
-    mitre = mitre_flat.select(F.col("Mitre_CVE_ID").alias("__mitre_id"), F.col("path").alias("mitre_path"))
+    nvd = materialize(snapshot.select(F.col("NVD_CVE_ID").alias("__nvd_id"), F.col("landing_id").alias("nvd_landing_id")))
+    mitre = materialize(mitre_flat.select(F.col("Mitre_CVE_ID").alias("__mitre_id"), F.col("path").alias("mitre_path")))
     matched = mitre.join(nvd, F.col("__mitre_id") == F.col("__nvd_id"), "left").select(
         F.coalesce("__nvd_id", "__mitre_id").alias("CVE_ID"), "nvd_landing_id", "mitre_path"
     )

@@ -5,6 +5,9 @@ The winner per CVE id is chosen with ``max_by`` over the arrival order
 aggregate runs a partial (map-side) step first, so an id that recurs in a
 large share of all landed rows collapses to one row per input partition
 before the shuffle instead of landing whole in one task.
+
+A full pull lists every entry that the catalog still has. A snapshot therefore
+starts from the newest one; entries last seen before it are gone.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ SNAPSHOT_ORDER = ("NVD_CVE_ID", "landing_id", "pulled_at", "arrival") + tuple(nv
 
 
 def counting_rows(nvd: DataFrame, before: dt.date, policy: Policy = DEFAULT_POLICY,
-                  since: dt.date | None = None) -> DataFrame:
+                  since: dt.date | dt.datetime | None = None) -> DataFrame:
     """Flat rows of the pulls a snapshot is built from.
 
     Pulls made before ``before`` (and from ``since`` on, if given); rows not
@@ -58,20 +61,35 @@ def counting_rows(nvd: DataFrame, before: dt.date, policy: Policy = DEFAULT_POLI
     return nvd_ops.nvd_flatten(rows, policy, keep=("pulled_at", "arrival"))
 
 
+def full_pulls(nvd: DataFrame) -> list[dt.datetime]:
+    """When each full pull was made, the newest last; one a month."""
+    return sorted(row.pulled_at for row in nvd.where("pull_kind = 'full'").select("pulled_at").distinct().collect() if row.pulled_at)
+
+
+def newest_full_pull(pulls: list[dt.datetime], as_of: dt.date) -> dt.datetime | None:
+    return max((pull for pull in pulls if pull.date() <= as_of), default=None)
+
+
+def still_listed(snapshot: DataFrame, full_pull: dt.datetime | None) -> DataFrame:
+    """The rows that arrived with or after the full pull; all if there was none."""
+    return snapshot if full_pull is None else snapshot.where(F.col("pulled_at") >= nvd_ops.ntz(full_pull))
+
+
 def rebuild_snapshot(nvd: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POLICY,
                      columns: tuple[str, ...] = SNAPSHOT_ORDER[4:]) -> DataFrame:
-    """The snapshot as of ``as_of`` built from every pull up to that day, with these catalog ``columns``."""
-    rows = counting_rows(nvd, as_of + dt.timedelta(days=1), policy)
+    """The snapshot as of ``as_of`` built from the newest full pull and those after it, with these catalog ``columns``."""
+    rows = counting_rows(nvd, as_of + dt.timedelta(days=1), policy, since=newest_full_pull(full_pulls(nvd), as_of))
     wanted = SNAPSHOT_ORDER[:4] + tuple(columns)
     return keep_last(rows.select(*wanted), "NVD_CVE_ID").select(*wanted)
 
 
 def advance_snapshot(previous: DataFrame, nvd: DataFrame, as_of: dt.date,
                      policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Yesterday's snapshot with the pulls made on ``as_of`` applied onto it."""
+    """Yesterday's snapshot with the pulls made on ``as_of`` applied onto it; a full pull also ends what it no longer lists."""
     day = counting_rows(nvd, as_of + dt.timedelta(days=1), policy, since=as_of)
     columns = previous.drop("snapshot_date").columns
-    return keep_last(previous.select(*columns).unionByName(day.select(*columns)), "NVD_CVE_ID").select(*SNAPSHOT_ORDER)
+    merged = keep_last(previous.select(*columns).unionByName(day.select(*columns)), "NVD_CVE_ID").select(*SNAPSHOT_ORDER)
+    return still_listed(merged, newest_full_pull(full_pulls(nvd.where(F.col("pulled_at") >= nvd_ops.ntz(as_of))), as_of))
 
 
 HISTORY_COLUMNS = ("NVD_Vulnerability_Status", "NVD_version", "NVD_vectorString", "NVD_Patch")
@@ -82,8 +100,8 @@ def version_history(nvd: DataFrame, as_of: dt.date, policy: Policy = DEFAULT_POL
 
     One row per id and unbroken run of days with equal values, from
     ``valid_from`` through ``valid_to`` (NULL: still valid on ``as_of``). Pulls
-    arrive in day order and snapshots never lose an id, so a day's last row is
-    that day's snapshot row, and no snapshot has to be built. An id has at most
+    arrive in day order, so a day's last row is that day's snapshot row, and no
+    snapshot has to be built. An entry that a later full pull no longer lists keeps its last values. An id has at most
     one row per day in the window, however often it was landed.
     """
     rows = counting_rows(nvd, as_of + dt.timedelta(days=1), policy).withColumn("valid_from", F.to_date("pulled_at"))

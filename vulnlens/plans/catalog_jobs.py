@@ -19,7 +19,7 @@ from vulnlens.operators import nvd as nvd_ops
 from vulnlens.operators import snapshot as snap
 from vulnlens.plans import run
 from vulnlens.policy import DEFAULT_POLICY, Policy
-from vulnlens.session import run_folder
+from vulnlens.session import materialize, run_folder
 from vulnlens.sinks import partitions
 from vulnlens.sources.landed import read_landed
 
@@ -163,7 +163,7 @@ def replay_daily_refresh(spark: SparkSession, tables_dir: str, start: dt.date |
     rows_root, root = f"{folder}/counting_rows", f"{folder}/nvd_snapshot"
     counted = snap.counting_rows(nvd, end + dt.timedelta(days=1)).withColumn("pull_date", F.to_date("pulled_at"))
     counted.write.mode("overwrite").partitionBy("pull_date").parquet(rows_root)
-    rows = spark.read.parquet(rows_root)
+    rows, pulls = spark.read.parquet(rows_root), snap.full_pulls(nvd)
     day = start
     while day <= end:
         if day == start or day.day == 1:
@@ -173,7 +173,8 @@ def replay_daily_refresh(spark: SparkSession, tables_dir: str, start: dt.date |
             pulled = rows.where(F.col("pull_date") == F.lit(day)).drop("pull_date")
             columns = list(snap.SNAPSHOT_ORDER)
             today = snap.keep_last(previous.select(*columns).unionByName(pulled.select(*columns)), "NVD_CVE_ID")
-        partitions.write_dated(today.select(*snap.SNAPSHOT_ORDER), root, "snapshot_date", day)
+        today = snap.still_listed(today.select(*snap.SNAPSHOT_ORDER), snap.newest_full_pull(pulls, day))
+        partitions.write_dated(today, root, "snapshot_date", day)
         day += dt.timedelta(days=1)
 
     days = spark.read.parquet(root).select("NVD_CVE_ID", "landing_id", "snapshot_date")
@@ -304,7 +305,8 @@ def mitre_catalog_build(spark: SparkSession, tables_dir: str, as_of: dt.date | N
         raise RuntimeError("no CVE record files have landed")
     out = out or run_folder(spark, "mitre-build")
     partitions.write_dated(mitre_ops.validate_files(files), f"{out}/mitre_audit", "audit_date", as_of)
-    records = mitre_ops.accepted_records(files)
+    # Parsed once; the compaction and the snapshot both read the written records.
+    records = materialize(mitre_ops.accepted_records(files))
     compact_by_year(records, f"{out}/mitre_by_year")
     return write_mitre_snapshot(spark, records, f"{out}/mitre_snapshot", as_of)
 

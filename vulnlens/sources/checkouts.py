@@ -1,26 +1,63 @@
-"""Land repository checkouts from disk: one row per file, ready for the catalog and feed jobs."""
+"""Land repository checkouts from disk: one row per file, ready for the catalog and feed jobs.
+
+Spark's own file sources leave out empty files and names that begin with a dot
+or an underscore, so the tasks list and read the folders themselves.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlens.sources.files import bounded_batches, locate
+
+_LISTED = pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us"))])
+_READ = pa.schema([("path", pa.string()), ("content", pa.binary()), ("modified_at", pa.timestamp("us"))])
+
+
+def _files(system: fs.FileSystem, folder: str, recursive: bool) -> list[fs.FileInfo]:
+    return system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+
 
 def land_record_checkout(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as ``path, content, modified_at``, with its bytes unchanged.
 
-    ``path`` is relative to ``root``. Files are not judged here. Names that begin
-    with a dot or an underscore, like a repository's own data, are left out, and
-    so are files without a byte.
+    ``path`` is relative to ``root``. Files are not judged here. Each folder below
+    the top one's folders is listed by one task, and the files are then dealt out
+    evenly to be read.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(root)
-    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = system.makeQualified(folder).toString().rstrip("/") + "/"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        F.substring("path", len(prefix) + 1, 2**31 - 1).alias("path"), "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"))
+    root = root.rstrip("/")
+    system, top = locate(root)
+    entries = _files(system, top, recursive=False)
+    inner = [e for folder in entries if folder.type == fs.FileType.Directory for e in _files(system, folder.path, recursive=False)]
+    starts = [(e.path, e.type == fs.FileType.Directory, e.mtime) for e in [*entries, *inner] if e.type == fs.FileType.File or e in inner]
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = locate(root)
+        for batch in batches:
+            for path, is_folder, modified in zip(*(batch[c].to_pylist() for c in ("path", "is_folder", "modified_at"))):
+                found = [(e.path, e.mtime.replace(tzinfo=None)) for e in _files(system, path, recursive=True) if e.type == fs.FileType.File] \
+                    if is_folder else [(path, modified)]
+                yield from bounded_batches(iter(found), _LISTED)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = locate(root)
+
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for path, modified in zip(batch["path"].to_pylist(), batch["modified_at"].to_pylist()):
+                    with system.open_input_stream(path, compression=None) as file:
+                        yield path[len(top) + 1:], file.read(), modified
+
+        return bounded_batches(rows(), _READ)
+
+    folders = spark.createDataFrame([(p, d, m.replace(tzinfo=None)) for p, d, m in starts], "path string, is_folder boolean, modified_at timestamp_ntz")
+    paths = folders.repartition(max(1, min(len(starts), 1000)), "path").mapInArrow(listed, "path string, modified_at timestamp_ntz")
+    return paths.repartition(F.xxhash64("path")).mapInArrow(read, "path string, content binary, modified_at timestamp_ntz")
 
 
 def land_poc_checkout(spark: SparkSession, root: str) -> DataFrame:

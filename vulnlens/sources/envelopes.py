@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import io
 import zipfile
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlens import schemas
+from vulnlens.sources.files import bounded_batches, locate
 
 
 def decoded_text(envelopes: DataFrame) -> DataFrame:
@@ -46,52 +48,37 @@ def decode_blob_envelopes(envelopes: DataFrame) -> DataFrame:
     return msf.unionByName(nuclei).distinct()
 
 
-_MEMBER_SCHEMA = pa.schema([("archive", pa.string()), ("member", pa.string()), ("text", pa.string())])
+_MEMBERS = pa.schema([("archive", pa.string()), ("member", pa.string()), ("text", pa.string())])
 
 
-def _unzip(batches):
-    """Arrow batches of (path, content) zip files to (archive, member, text) rows."""
-    for batch in batches:
-        archives, members, texts = [], [], []
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            name = path.rsplit("/", 1)[-1]
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                for info in archive.infolist():
-                    if info.is_dir():
-                        continue
-                    archives.append(name)
-                    members.append(info.filename)
-                    texts.append(archive.read(info).decode("utf-8", errors="replace"))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(archives, pa.string()), pa.array(members, pa.string()), pa.array(texts, pa.string())],
-            schema=_MEMBER_SCHEMA,
-        )
+def _members(path: str) -> Iterator[tuple[str, str, str | None]]:
+    system, name = locate(path)
+    with system.open_input_file(name) as file:
+        # The zip reader looks for marks before the start of a very small archive, which only a file in memory allows.
+        archive = zipfile.ZipFile(file if file.size() > 1000 else io.BytesIO(file.read()))
+        for info in archive.infolist():
+            if not info.is_dir():
+                try:
+                    text = archive.read(info).decode("utf-8")
+                except UnicodeDecodeError:
+                    text = None
+                yield name.rsplit("/", 1)[-1], info.filename, text
+
+
+def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return bounded_batches((row for batch in batches for path in batch["path"].to_pylist() for row in _members(path)), _MEMBERS)
 
 
 def expand_zip_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (archive, member) of the ``*.zip`` files in ``folder``, with the member's text.
 
-    Archives are read as binary files and opened inside the tasks (Arrow
-    batches), one archive per row, so each executor unpacks its own files.
+    The text of a member that is not UTF-8 is NULL. Archives are opened where they
+    lie and read one member at a time, so a task never holds a whole archive.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path", "content")
-    return files.mapInArrow(_unzip, "archive string, member string, text string")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path")
+    return files.repartition("path").mapInArrow(_unzip, "archive string, member string, text string")
 
 
 def member_records(members: DataFrame) -> DataFrame:
     """Number of array elements each member's JSON text holds."""
     return members.select("archive", "member", F.json_array_length("text").cast("bigint").alias("records"))
-
-
-def _ship_with_tasks() -> None:
-    """Send this module's task functions by value, so executors need not import the package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_ship_with_tasks()
