@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from vulnlens.operators import catalog, rules
 from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import snapshot as snap
+from vulnlens.operators.severity_estimate import SEVERITIES, estimate_severity
 from vulnlens.plans import catalog_jobs, feed_jobs, inputs, rescore, run
 from vulnlens.policy import AS_CODED_POLICY, DEFAULT_POLICY, Policy
 from vulnlens.session import materialize, run_folder
@@ -38,18 +39,24 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
     return rescore.apply_rules(enriched(spark, tables_dir, as_of, policy), policy)
 
 
+def scoring_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY,
+                 also: tuple[str, ...] = (), src: inputs.Sources | None = None) -> DataFrame:
+    """The enriched catalog with no more columns than the rules read, and the catalog columns ``also``."""
+    src = src or inputs.load_sources(spark, tables_dir)
+    as_of = run.resolve_as_of(src.nvd, as_of)
+    snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, (*rules.NVD_INPUTS, *(c for c in also if c.startswith("NVD_"))))
+    flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
+        "Mitre_CVE_ID", "path", *rules.MITRE_INPUTS, *(c for c in also if c.startswith("Mitre_")))
+    return catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
+
+
 def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
            policy: Policy = DEFAULT_POLICY, also: tuple[str, ...] = (), src: inputs.Sources | None = None) -> DataFrame:
-    """``CVE_ID`` with base and temporal score and severity, and the signals ``also``; reads no descriptions or other catalog texts.
+    """``CVE_ID`` with base and temporal score and severity, and the columns ``also``; reads no other catalog texts.
 
     ``src`` replaces the landed tables.
     """
-    src = src or inputs.load_sources(spark, tables_dir)
-    as_of = run.resolve_as_of(src.nvd, as_of)
-    snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, rules.NVD_INPUTS)
-    flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
-        "Mitre_CVE_ID", "path", *rules.MITRE_INPUTS)
-    rows = catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
+    rows = scoring_rows(spark, tables_dir, as_of, policy, also, src)
     vectors = materialize(rescore.apply_rules(rows, policy).select(*rescore.SCORED_COLUMNS, *also))
     return rescore.score(vectors, policy).select(
         "CVE_ID", "base_score", "base_severity", "temporal_score", "temporal_severity", *also)
@@ -153,6 +160,63 @@ def severity_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.groupBy("base_severity", "temporal_severity").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def source_contribution(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per exploit signal, the CVEs that it flags, flags alone, and that would score differently without it.
+
+    The rules only count the signals, so a CVE without any one of its signals scores
+    like one with one signal less, whichever that is.
+    """
+    counted = rules.count_flagging_sources(rules.effective_cvss(scoring_rows(spark, tables_dir, as_of, policy), policy), policy)
+    ruled_rows = rules.temporal_rules(counted, policy).withColumn("with_all", F.col("temporal_vector"))
+    less = rules.temporal_rules(ruled_rows.withColumn("Sum_of_Flagging_Sources", F.greatest(F.col("Sum_of_Flagging_Sources") - 1, F.lit(0))), policy)
+    rows = materialize(less.withColumn("without_one", F.col("temporal_vector")).select(
+        "CVE_ID", "stripped_vector", "cvss_version_used", "with_all", "without_one", *policy.signals))
+    full = rescore.score(rows.withColumn("temporal_vector", F.col("with_all")), policy).withColumnsRenamed(
+        {"temporal_score": "full_score", "temporal_severity": "full_severity"}).drop("temporal_vector", "base_score", "base_severity")
+    both = rescore.score(full.withColumn("temporal_vector", F.col("without_one")), policy)
+
+    flags = {name: F.col(name) == 1 for name in policy.signals}
+    alone = sum((F.col(name) for name in policy.signals), F.lit(0)) == 1
+    changed = {"score_changed": ~F.col("full_score").eqNullSafe(F.col("temporal_score")),
+               "severity_changed": ~F.col("full_severity").eqNullSafe(F.col("temporal_severity"))}
+    counts = both.agg(*[F.struct(
+        F.lit(name).alias("signal"), F.count_if(flag).alias("flagged"), F.count_if(flag & alone).alias("flagged_alone"),
+        *[F.count_if(flag & differs).alias(column) for column, differs in changed.items()]).alias(name) for name, flag in flags.items()])
+    return counts.select(F.inline(F.array(*policy.signals)))
+
+
+def estimate_missing_severity(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Each CVE's base severity and, from its description, an estimate for those that no catalog scores."""
+    described = scores(spark, tables_dir, as_of, also=("NVD_Description", "Mitre_Description"))
+    text = F.when(F.col("NVD_Description").rlike(r"\S"), F.col("NVD_Description")).otherwise(F.col("Mitre_Description"))
+    rows = described.select("CVE_ID", text.alias("text"), F.col("base_severity").alias("severity"))
+    return estimate_severity(rows, "CVE_ID").select("CVE_ID", F.col("severity").alias("known_severity"), F.col("estimated").alias("estimated_severity"))
+
+
+def _day(text: str) -> F.Column:
+    """The date that a text begins with, if it is a valid one."""
+    first = F.substring(text, 1, 10)
+    return F.when(first.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), first.try_cast("date"))
+
+
+def exploit_lead_time(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Days from a CVE's publication to its first public exploit and to its first known exploitation."""
+    src = inputs.load_sources(spark, tables_dir)
+    snapshot = snap.rebuild_snapshot(src.nvd, run.resolve_as_of(src.nvd, as_of), columns=("NVD_Date_Published",))
+    flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select("Mitre_CVE_ID", "path", "Mitre_Date_Published")
+    listed = catalog.catalog_reconcile(snapshot, flat).select(
+        "CVE_ID", F.coalesce(_day("NVD_Date_Published"), _day("Mitre_Date_Published")).alias("published"))
+    exploits = feeds.exploitdb_ids(src.exploitdb, keep=("date_published",)).select("CVE_ID", _day("date_published").alias("exploit_date"))
+    exploited = feeds.kev_ids(src.kev, keep=("date_added",)).select("CVE_ID", "date_added").unionByName(
+        feeds.vulncheck_ids(src.vulncheck, keep=("date_added",)).select("CVE_ID", "date_added")).select("CVE_ID", _day("date_added").alias("exploited_date"))
+    dates = ["published", "exploit_date", "exploited_date"]
+    stacked = listed.unionByName(exploits, allowMissingColumns=True).unionByName(exploited, allowMissingColumns=True)
+    return stacked.groupBy("CVE_ID").agg(*[F.min(d).alias(d) for d in dates]).where(
+        "published IS NOT NULL AND (exploit_date IS NOT NULL OR exploited_date IS NOT NULL)").select(
+        "CVE_ID", *dates, F.datediff("exploit_date", "published").alias("days_to_exploit"),
+        F.datediff("exploited_date", "published").alias("days_to_exploited"))
+
+
 # --- the daily run ---------------------------------------------------------------
 
 def run_daily(spark: SparkSession, tables_dir: str, as_of: dt.date, out: str,
@@ -254,9 +318,6 @@ def publish_reports(spark: SparkSession, tables_dir: str, as_of: dt.date | None
     return back.select(*rescore.TRIAGE_COLUMNS)
 
 
-SEVERITIES = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
-
-
 def rescore_diff(spark: SparkSession, tables_dir: str, before: dt.date | None = None, after: dt.date | None = None) -> DataFrame:
     """How each CVE's temporal severity changed between the runs of two dates, each with the feeds as they were then.
 
