@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from vulnlens.llm.tokens import PieceEncoder, broadcast_tokenizer, text_runs
+from vulnlens.llm.tokens import broadcast_tokenizer, piece_encoder, text_runs
 
 SEQUENCE_TOKENS = 1024
 # Cost of attention between two tokens of a piece, as a share of a token's other cost: one sixth of 1 / model width.
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, size: int = SEQUENCE_TOKENS, tokenizer_path:
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pool = PieceEncoder(tokenizer.value), _Pool(size, TaskContext.get().partitionId() << 40)
+        encoder, pool = piece_encoder(tokenizer.value), _Pool(size, TaskContext.get().partitionId() << 40)
         for doc_ids, texts in text_runs(batches):
             ids, counts = encoder.encode(texts)
             for doc_id, own in zip(doc_ids, np.split(ids, np.cumsum(counts)[:-1])):

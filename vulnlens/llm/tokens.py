@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -29,7 +30,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 0
 # Tokens after which a file is closed, so that a task's memory stays bounded.
 FILE_TOKENS = 8_000_000
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 800_000
 READ_TOKENS = 1_000_000
 JOINED_PIECES = 64
 # How byte-level vocabularies write a space.
@@ -92,7 +93,7 @@ class PieceEncoder(dict):
         for is_word, run in groupby(self._new, lambda piece: piece.rfind(" ") == 0):
             pieces, step = list(run), JOINED_PIECES if is_word else 1
             for at in range(0, len(pieces), step):
-                ids = self._tokenizer.encode("".join(pieces[at: at + step]), add_special_tokens=False).ids
+                ids = self._tokenizer.encode_batch_fast(["".join(pieces[at: at + step])], add_special_tokens=False)[0].ids
                 found.append(np.array(ids, np.uint32))
                 begin = np.flatnonzero(self._has_space[found[-1]]) if is_word else [0]
                 lengths.append(np.diff(begin, append=len(ids)))
@@ -119,6 +120,12 @@ class PieceEncoder(dict):
         return ids, np.diff(ends, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this process; its table serves all tasks that run here one after another."""
+    return PieceEncoder(tokenizer_json)
+
+
 def broadcast_tokenizer(spark: SparkSession, tokenizer_path: str | None = None) -> Broadcast:
     """The text of a tokenizer file, by default the one in the folder that ``TOKENIZER_DIR`` names."""
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
@@ -151,7 +158,7 @@ def _written(folder: str, tokenizer_json):
         return pa.RecordBatch.from_pydict({"part": [part], "number": [number], "path": [path], "n_tokens": [int(starts[-1])]})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, doc_ids, ids, lengths, size = PieceEncoder(tokenizer_json.value), 0, [], [], [], 0
+        encoder, number, doc_ids, ids, lengths, size = piece_encoder(tokenizer_json.value), 0, [], [], [], 0
         for names, texts in text_runs(batches):
             found, counts = encoder.encode(texts)
             doc_ids += names
