@@ -24,3 +24,19 @@ def test_held_out_accuracy(spark):
     assert right >= 0.95
     unlabelled = score_quality(docs, labels.limit(0)).collect()
     assert len(unlabelled) == 902 and all(r.kept and r.score is None for r in unlabelled)
+
+
+def test_a_rare_source_is_learned_from_documents_without_labels(spark):
+    """Its documents are the only ones without labels; their texts tell the metadata view what the source is like."""
+    rng = random.Random(5)
+    good, bad = "abcdefgh", "0123456789#$%"
+
+    def text(letters):
+        return " ".join("".join(rng.choices(letters, k=6)) for _ in range(60))
+
+    rows = [(i, text(good if i % 2 else bad), f"s{i % 7}", "en", 400) for i in range(2000)]
+    rows += [(i, text(bad), "rare", "en", 400) for i in range(2000, 2060)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(2000)], "doc_id long, quality int")
+    scores = {r.doc_id: r.metadata_score for r in score_quality(docs, labels).collect()}
+    assert max(scores[i] for i in range(2000, 2060)) < 0.2 < min(scores[i] for i in range(2000))

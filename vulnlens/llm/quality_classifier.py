@@ -1,19 +1,19 @@
 """Score documents by two classifiers that teach each other.
 
 One classifier sees a document's text, the other its metadata. Both start from
-the labelled documents. In each round, each labels the unlabelled documents it is
-most sure of for the other. Held-out labels then calibrate both and weigh them
-into one score, which all documents get.
+the labelled documents. In each round, both judge all unlabelled documents, and
+each teaches the other with those that it is sure of. Held-out labels then
+calibrate both and weigh them into one score, which all documents get.
 
-Models are logistic regressions, fitted on the driver to a bounded sample:
-``SAMPLE_DOCUMENTS`` labelled and as many unlabelled documents, chosen by the
-hash of their id.
+Models are logistic regressions, fitted on the driver to bounded samples, chosen
+by the hash of the id: ``SAMPLE_DOCUMENTS`` of the labelled documents, and
+``TAUGHT_DOCUMENTS`` of those that a classifier is sure of in a round.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vulnlens.llm.shingles import text_chunks, word_hashes
+from vulnlens.llm.tables import saved
 
 SAMPLE_DOCUMENTS = 8000
-ROUNDS = 4
-# The share of the unlabelled documents that a classifier labels in a round, and how sure it has to be.
-TAUGHT_SHARE = 0.05
+TAUGHT_DOCUMENTS = 4000
+ROUNDS = 3
+# How sure a classifier has to be of a document to teach the other.
 SURE = 0.95
-METADATA_BUCKETS = 128
+TEXT_FEATURES, METADATA_BUCKETS = 259, 128
 RIDGE = 1e-3
 
 
@@ -40,7 +41,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
             size, words = max(1, int(offsets[i + 1] - offsets[i])), hashes[begin[i]: begin[i + 1]]
             share = np.sqrt(np.bincount(data[offsets[i]: offsets[i + 1]], minlength=256) / size)
             rows.append(np.concatenate([share, [np.log1p(len(words)) / 10, len(np.unique(words)) / max(1, len(words)), size / max(1, len(words)) / 20]]))
-    return np.array(rows, np.float32).reshape(-1, 259)
+    return np.array(rows, np.float32).reshape(-1, TEXT_FEATURES)
 
 
 def metadata_features(source: pa.Array, lang: pa.Array, n_chars: pa.Array) -> np.ndarray:
@@ -80,27 +81,21 @@ class Logistic:
 
 
 class CoTrained:
-    """Two views that exchange sure labels over ``ROUNDS`` rounds, and their calibrated combination."""
+    """Two views that teach each other over ``ROUNDS`` rounds, and their calibrated combination.
 
-    def __init__(self, views: tuple[np.ndarray, np.ndarray], labels: np.ndarray, unlabelled: tuple[np.ndarray, np.ndarray]):
+    ``teach`` takes both models and returns, for each, the features and labels of the
+    documents that the other is sure of.
+    """
+
+    def __init__(self, views: list[np.ndarray], labels: np.ndarray, teach: Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]]):
         held_out = np.arange(len(labels)) % 4 == 0
-        known, self.views = labels[~held_out], []
-        taught = [(np.zeros(0, int), np.zeros(0)) for _ in views]
-        for turn in range(ROUNDS + 1):
-            self.views = [Logistic(np.concatenate([view[~held_out], pool[rows]]), np.concatenate([known, given]))
-                          for view, pool, (rows, given) in zip(views, unlabelled, taught)]
-            if turn < ROUNDS and len(unlabelled[0]):
-                sure = [self._sure(model.probability(pool), turn + 1) for model, pool in zip(self.views, unlabelled)]
-                taught = sure[::-1]
+        known = labels[~held_out]
+        self.views = [Logistic(view[~held_out], known) for view in views]
+        for _ in range(ROUNDS):
+            self.views = [Logistic(np.concatenate([view[~held_out], features]), np.concatenate([known, given]))
+                          for view, (features, given) in zip(views, teach(self.views))]
         self.weighing = Logistic(self._logits([v[held_out] for v in views]), labels[held_out])
 
-    @staticmethod
-    def _sure(probability: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-        certainty = np.maximum(probability, 1 - probability)
-        best = np.argsort(-certainty, kind="stable")[: int(TAUGHT_SHARE * turn * len(probability))]
-        best = best[certainty[best] >= SURE]
-        return best, probability[best] >= 0.5
-
     def _logits(self, views: list[np.ndarray]) -> np.ndarray:
         return np.column_stack([model.logit(view) for model, view in zip(self.views, views)])
 
@@ -114,29 +109,54 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return text_features(batch["text"]), metadata_features(batch["source"], batch["lang"], batch["n_chars"])
 
 
-def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text, metadata = _views(batch)
-        yield pa.RecordBatch.from_arrays([batch["quality"], pa.array([x.tobytes() for x in text], pa.binary()),
-                                          pa.array([x.tobytes() for x in metadata], pa.binary())], ["quality", "text", "metadata"])
+def _features(rows: DataFrame, *labels: str) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Both views of a bounded number of documents, and their ``labels``, -1 for null."""
+    def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views = [pa.array([x.tobytes() for x in view], pa.binary()) for view in _views(batch)]
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in labels), *views], [*labels, "text", "metadata"])
+
+    schema = ", ".join([*(f"{name} int" for name in labels), "text binary", "metadata binary"])
+    table = rows.select("text", "source", "lang", "n_chars", *labels).mapInArrow(featured, schema).toArrow()
+    table = table.sort_by([(name, "ascending") for name in (*labels, "text", "metadata")])
+    views = [np.frombuffer(b"".join(table[name].to_pylist()), np.float32).reshape(len(table), width)
+             for name, width in (("text", TEXT_FEATURES), ("metadata", METADATA_BUCKETS))]
+    return views, [table[name].fill_null(-1).to_numpy() for name in labels]
+
+
+def _teacher(docs: DataFrame, marked: DataFrame) -> Callable[[list[Logistic]], list[tuple[np.ndarray, np.ndarray]]]:
+    """Judges all documents without a label, and takes the views of a sample of those that a model is sure of."""
+    def teach(models: list[Logistic]) -> list[tuple[np.ndarray, np.ndarray]]:
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 1000):
+                    part = batch.slice(at, 1000)
+                    found = [model.probability(view) for model, view in zip(models, _views(part))]
+                    labels = [pa.array(p >= 0.5, mask=np.maximum(p, 1 - p) < SURE).cast(pa.int32()) for p in found]
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], *labels], ["doc_id", "by_text", "by_metadata"])
+
+        judged = docs.where("doc_id IS NOT NULL").mapInArrow(judge, "doc_id long, by_text int, by_metadata int").where(
+            "by_text IS NOT NULL OR by_metadata IS NOT NULL").join(marked, "doc_id", "left_anti")
+        judged = saved(judged, "sure")
+        sure = [judged.where(f"{name} IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TAUGHT_DOCUMENTS).select("doc_id", name)
+                for name in ("by_text", "by_metadata")]
+        # At most twice TAUGHT_DOCUMENTS rows.
+        chosen = sure[0].join(sure[1], "doc_id", "full").dropDuplicates(["doc_id"])
+        (text, metadata), (by_text, by_metadata) = _features(docs.join(F.broadcast(chosen), "doc_id"), "by_text", "by_metadata")
+        return [(text[by_metadata >= 0], by_metadata[by_metadata >= 0]), (metadata[by_text >= 0], by_text[by_text >= 0])]
+
+    return teach
 
 
 def fit(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
-    """Fit to the sample. ``labels`` has ``doc_id`` and ``quality`` (0 or 1); None if it lacks either value."""
-    by_hash = F.xxhash64("doc_id")
+    """Fit to samples. ``labels`` has ``doc_id`` and ``quality`` (0 or 1); None if it lacks either value."""
     marked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("quality"))
-    some = marked.orderBy(by_hash, "doc_id").limit(SAMPLE_DOCUMENTS)
-    others = docs.select("doc_id").where("doc_id IS NOT NULL").join(marked, "doc_id", "left_anti").distinct().orderBy(by_hash, "doc_id").limit(
-        SAMPLE_DOCUMENTS).withColumn("quality", F.lit(None).cast("int"))
-    sample = docs.select("doc_id", "text", "source", "lang", "n_chars").join(some.unionByName(others), "doc_id").mapInArrow(
-        _featured, "quality int, text binary, metadata binary").toArrow().sort_by([("quality", "ascending"), ("text", "ascending")])
-    quality = np.array([-1 if q is None else q for q in sample["quality"].to_pylist()])
-    views = [np.frombuffer(b"".join(sample[c].to_pylist()), np.float32).reshape(len(quality), -1) if len(quality) else None
-             for c in ("text", "metadata")]
-    known = quality >= 0
-    if len(set(quality[known][::4])) < 2 or len(set(quality[known])) < 2:
+    some = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    docs = docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text", "source", "lang", "n_chars")
+    views, (quality,) = _features(docs.join(F.broadcast(some), "doc_id"), "quality")
+    if len(set(quality[::4])) < 2 or len(set(quality)) < 2:
         return None
-    return CoTrained(tuple(v[known] for v in views), quality[known], tuple(v[~known] for v in views))
+    return CoTrained(views, quality, _teacher(docs, marked))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
