@@ -1,6 +1,7 @@
 """Physical plans: no Python evaluation in the report, one keyed reduction to reconcile, filters at the scans."""
 
 import datetime as dt
+import re
 
 from vulnlens.plans import catalog_jobs, report_jobs
 
@@ -25,8 +26,12 @@ def test_reconcile_is_one_keyed_reduction_without_joins(spark, tiny):
 
 
 def test_snapshot_filter_reaches_the_scan(spark, tiny):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     text = plan_text(catalog_jobs.nvd_snapshot(spark, tiny, AS_OF))
-    assert "PushedFilters: [IsNotNull(pulled_at), LessThan(pulled_at,2024-04-01T00:00)]" in text
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    # From the newest full pull up to the run date.
+    (pushed,) = re.findall(r"PushedFilters: (.*?)\]", text)
+    assert "LessThan(pulled_at,2024-04-01T00:00)" in pushed and "GreaterThanOrEqual(pulled_at,2024-03-01T02:" in pushed
     assert text.count("Exchange hashpartitioning") == 1
 
 
