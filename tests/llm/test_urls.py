@@ -1,6 +1,9 @@
-"""Url rules by hand-written cases, and templates learned from ruled urls."""
+"""Url rules by hand-written cases, templates against brute force, and verdicts learned from ruled urls."""
 
-from vulnlens.llm.urls import judge_urls
+import random
+from collections import Counter
+
+from vulnlens.llm.urls import MANY_CHILDREN, judge_urls
 
 
 def judged(spark, urls):
@@ -51,5 +54,35 @@ def test_new_and_deep_branches_follow_their_directory(spark):
     assert (verdicts[120], verdicts[121]) == ("block", "allow") and len(verdicts) == 122
 
 
+def brute_force_templates(paths):
+    """The template of each distinct path, found by walking all of them down together, one segment at a time."""
+    counts, template = Counter(paths), {p: "" for p in paths}
+    for level in range(max(len(p) for p in counts)):
+        urls = {}
+        for p, n in counts.items():
+            if len(p) > level:
+                urls.setdefault(template[p], Counter())[p[level]] += n
+        for p in counts:
+            if len(p) > level:
+                children = urls[template[p]]
+                fixed = len(children) < MANY_CHILDREN or children[p[level]] * MANY_CHILDREN >= children.total()
+                template[p] += "/" + (p[level] if fixed else "*")
+    return template
+
+
+def test_templates_equal_brute_force(spark):
+    """Paths of every depth, with names that are one of many at some levels, and one of 1,000 segments."""
+    rng = random.Random(3)
+
+    def name(level):
+        return rng.choice("abc") if rng.random() < 0.6 else f"n{'xyz'[level % 3]}{chr(97 + rng.randrange(26))}{chr(97 + rng.randrange(26))}"
+
+    paths = [tuple(name(level) for level in range(rng.randrange(6))) for _ in range(3000)] + [("a",) * 1000, ("b", *"x" * 300)]
+    expected = brute_force_templates(paths)
+    rows = judged(spark, ["http://h.net/" + "/".join(p) for p in paths])
+    assert [rows[i].template for i in range(len(paths))] == [expected[p] for p in paths]
+    assert any("*/" in t for t in expected.values())
+
+
 def test_no_urls(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0

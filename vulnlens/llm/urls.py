@@ -50,22 +50,29 @@ def _segments(path: Column) -> Column:
 
 
 def _templates(shapes: DataFrame) -> DataFrame:
-    """``shapes`` (``host, segments, n, ...``) with ``parent`` and ``template``, its segments generalised level by level."""
-    tree = shapes.withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
-    depth = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(depth):
-        tree = tree.withColumn("segment", F.get("segments", F.lit(level)))
-        children = tree.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("urls"))
-        whole = children.groupBy("host", "template").agg(F.count("*").alias("siblings"), F.sum("urls").alias("all"))
+    """``shapes`` (``host, segments, n, ...``) with ``parent`` and ``template``, its segments generalised level by level.
+
+    A branch of fewer than ``MANY_CHILDREN`` different paths can get no wildcard
+    further down, so it is finished at once: a few very deep urls cost no further levels.
+    """
+    start = shapes.select("*", F.lit("").alias("parent"), F.lit("").alias("template"))
+    done, unfinished, level = start.where(F.size("segments") == 0), start.where(F.size("segments") > 0), 0
+    while not unfinished.isEmpty():
+        tree = unfinished.withColumn("rest", F.slice("segments", level + 1, F.size("segments"))).withColumn("segment", F.get("rest", F.lit(0)))
+        children = tree.groupBy("host", "template", "segment").agg(
+            F.sum("n").alias("urls"), F.count_distinct(F.xxhash64("rest")).alias("paths"))
+        whole = children.groupBy("host", "template").agg(
+            F.count("*").alias("siblings"), F.sum("urls").alias("all"), (F.sum("paths") < MANY_CHILDREN).alias("few"))
         fixed = children.join(whole, ["host", "template"]).where(
-            (F.col("siblings") < MANY_CHILDREN) | (F.col("urls") * MANY_CHILDREN >= F.col("all"))).select(
-            "host", "template", "segment", F.lit(True).alias("fixed"))
-        named = F.when(F.col("fixed"), F.col("segment")).otherwise("*")
-        tree = tree.join(fixed, ["host", "template", "segment"], "left").select(
-            *shapes.columns, F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")).alias("parent"),
-            F.when(F.col("segment").isNull(), F.col("template")).otherwise(F.concat_ws("/", "template", named)).alias("template"))
-        tree = saved(tree, "templates")
-    return tree
+            (F.col("siblings") < MANY_CHILDREN) | (F.col("urls") * MANY_CHILDREN >= F.col("all"))).select("host", "template", "segment", "few")
+        named = F.when(F.col("few"), F.col("rest")).otherwise(F.array(F.when(F.col("few").isNull(), "*").otherwise(F.col("segment"))))
+        tree = saved(tree.join(fixed, ["host", "template", "segment"], "left").withColumn("named", named).select(
+            *shapes.columns, F.concat_ws("/", "template", F.slice("named", 1, F.size("named") - 1)).alias("parent"),
+            F.concat_ws("/", "template", "named").alias("template"),
+            (F.coalesce("few", F.lit(False)) | (F.size("segments") == level + 1)).alias("finished")), "templates")
+        done = done.unionByName(tree.where("finished").drop("finished"))
+        unfinished, level = tree.where("NOT finished").drop("finished"), level + 1
+    return done
 
 
 def template_verdicts(shapes: DataFrame) -> DataFrame:
