@@ -25,13 +25,13 @@ log = logging.getLogger("vulnlens")
 # --- lazy report plans (no writes) ---------------------------------------------
 
 def enriched(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
-             policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The reconciled catalog with every feed attached, as one lazy plan."""
+             policy: Policy = DEFAULT_POLICY, signals: DataFrame | None = None) -> DataFrame:
+    """The reconciled catalog with every feed attached, as one lazy plan; ``signals`` replaces the rows of the feeds."""
     src = inputs.load_sources(spark, tables_dir)
     as_of = run.resolve_as_of(src.nvd, as_of)
     snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy)
     flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files))
-    return catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
+    return catalog.enrich_with_feeds(snapshot, flat, signals or inputs.signal_rows(src, as_of, policy), policy)
 
 
 def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -40,14 +40,14 @@ def ruled(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
 
 
 def scoring_rows(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY,
-                 also: tuple[str, ...] = (), src: inputs.Sources | None = None) -> DataFrame:
+                 also: tuple[str, ...] = (), src: inputs.Sources | None = None, signals: DataFrame | None = None) -> DataFrame:
     """The enriched catalog with no more columns than the rules read, and the catalog columns ``also``."""
     src = src or inputs.load_sources(spark, tables_dir)
     as_of = run.resolve_as_of(src.nvd, as_of)
     snapshot = snap.rebuild_snapshot(src.nvd, as_of, policy, (*rules.NVD_INPUTS, *(c for c in also if c.startswith("NVD_"))))
     flat = mitre_ops.flatten_records(mitre_ops.accepted_records(src.mitre_files)).select(
         "Mitre_CVE_ID", "path", *rules.MITRE_INPUTS, *(c for c in also if c.startswith("Mitre_")))
-    return catalog.enrich_with_feeds(snapshot, flat, inputs.signal_rows(src, as_of, policy), policy)
+    return catalog.enrich_with_feeds(snapshot, flat, signals or inputs.signal_rows(src, as_of, policy), policy)
 
 
 def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -64,9 +64,26 @@ def scores(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
 
 def report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
            policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full report (no snapshots written); the ruled table is materialized once before scoring."""
-    rows = materialize(ruled(spark, tables_dir, as_of, policy))
-    return rescore.score(rows, policy).select(*rescore.FULL_COLUMNS)
+    """The full report (no snapshots written)."""
+    as_of, signals = _signals(spark, tables_dir, as_of, policy)
+    rows = enriched(spark, tables_dir, as_of, policy, signals)
+    narrow = scoring_rows(spark, tables_dir, as_of, policy, signals=signals)
+    return rescore.score_report(rows, narrow, policy).select(*rescore.FULL_COLUMNS)
+
+
+def triage(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The triage report; of the catalog texts, only descriptions are read."""
+    as_of, signals = _signals(spark, tables_dir, as_of, policy)
+    rows = scoring_rows(spark, tables_dir, as_of, policy, ("NVD_Description", "Mitre_Description"), signals=signals)
+    narrow = scoring_rows(spark, tables_dir, as_of, policy, signals=signals)
+    return rescore.triage_view(rescore.score_report(rows, narrow, policy))
+
+
+def _signals(spark: SparkSession, tables_dir: str, as_of: dt.date | None, policy: Policy) -> tuple[dt.date, DataFrame]:
+    """The run date, and the rows of all feeds, written once for the two plans that read them."""
+    src = inputs.load_sources(spark, tables_dir)
+    as_of = run.resolve_as_of(src.nvd, as_of)
+    return as_of, materialize(inputs.signal_rows(src, as_of, policy))
 
 
 def enrich_with_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,7 +155,7 @@ def score_mixed_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triage_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rescore.triage_view(report(spark, tables_dir))
+    return triage(spark, tables_dir)
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +275,11 @@ def run_daily(spark: SparkSession, tables_dir: str, as_of: dt.date, out: str,
     )
     feed_jobs.check_health(spark, health, paths["feed_health"], as_of)
 
-    full = rescore.full_report(nvd_snapshot, mitre_flat, inputs.signal_rows(src, as_of, policy), policy)
+    signals = materialize(inputs.signal_rows(src, as_of, policy))
+    narrow = catalog.enrich_with_feeds(nvd_snapshot.select("NVD_CVE_ID", "landing_id", *rules.NVD_INPUTS),
+                                       mitre_flat.select("Mitre_CVE_ID", "path", *rules.MITRE_INPUTS), signals, policy)
+    full = rescore.score_report(catalog.enrich_with_feeds(nvd_snapshot, mitre_flat, signals, policy), narrow, policy).select(
+        *rescore.FULL_COLUMNS)
     partitions.write_dated(full, paths["full_report"], "report_date", as_of)
     written = partitions.read_dated(spark, paths["full_report"], "report_date", as_of)
     partitions.write_dated(rescore.triage_view(written), paths["triage_report"], "report_date", as_of)
@@ -278,7 +299,7 @@ def daily_rescore(spark: SparkSession, tables_dir: str, as_of: dt.date | None =
 
 def rescore_as_coded(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The triage rows under the historical behaviour, defects included, beside the default scores."""
-    coded = rescore.triage_view(report(spark, tables_dir, as_of, AS_CODED_POLICY))
+    coded = triage(spark, tables_dir, as_of, AS_CODED_POLICY)
     intended = scores(spark, tables_dir, as_of, DEFAULT_POLICY).select(
         "CVE_ID",
         F.col("temporal_score").alias("intended_temporal_score"),

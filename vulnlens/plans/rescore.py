@@ -1,8 +1,8 @@
 """Build the full report: reconcile, count signals, build temporal vectors, rescore.
 
 One shuffle on the CVE id reconciles all sources, and the rules are narrow
-projections. Scoring works on the distinct vectors of the written result. Views
-that show no catalog text start from ``SCORED_COLUMNS`` only.
+projections. Scoring works on the distinct vectors, which are found without
+reading catalog texts. Views that show no such text start from ``SCORED_COLUMNS`` only.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from vulnlens.operators import catalog, rules
 from vulnlens.operators import mitre as mitre_ops
 from vulnlens.operators import nvd as nvd_ops
 from vulnlens.policy import DEFAULT_POLICY, Policy
-from vulnlens.session import materialize
+from vulnlens.session import run_folder
 
 TRIAGE_COLUMNS = (
     "CVE_ID", "base_severity", "base_score", "temporal_severity", "temporal_score", "exploit_maturity",
@@ -48,22 +48,24 @@ def apply_rules(enriched: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     return rules.temporal_rules(df, policy)
 
 
-def score(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Base score of the stripped vector and temporal score of the temporal vector.
-
-    Each distinct (vector, version) pair is scored once, in both modes, and
-    the scores are joined back: the scoring work grows with the number of
-    distinct vectors rather than CVEs, and the scoring stage reads the same
-    two-column input in every plan, so its generated code is compiled once
-    per executor JVM. Adaptive execution broadcasts the scored pairs when
-    they are small. As coded, the base score was taken of the vector after
-    the character edit, which is exactly ``stripped_vector`` in that mode.
+def scored_vectors(df: DataFrame) -> DataFrame:
+    """Each distinct (vector, version) pair of the stripped and temporal vectors, with its base and temporal score.
+
+    The scoring work grows with the number of distinct vectors rather than
+    CVEs, and the scoring stage reads the same two-column input in every plan,
+    so its generated code is compiled once per executor JVM.
     """
-    vectors = df.select(F.col("stripped_vector").alias("vector"), F.col("cvss_version_used").alias("version"))
-    vectors = vectors.unionByName(
-        df.select(F.col("temporal_vector").alias("vector"), F.col("cvss_version_used").alias("version")))
+    vectors = df.select(F.explode(F.array("stripped_vector", "temporal_vector")).alias("vector"), F.col("cvss_version_used").alias("version"))
     pairs = vectors.where(F.col("vector").isNotNull() & F.col("version").isNotNull()).distinct()
-    scored = cvss.with_both_scores(pairs, "vector", "version")
+    return cvss.with_both_scores(pairs, "vector", "version")
+
+
+def with_scores(df: DataFrame, scored: DataFrame) -> DataFrame:
+    """Base score of the stripped vector and temporal score of the temporal vector, from ``scored_vectors``.
+
+    As coded, the base score was taken of the vector after the character edit,
+    which is exactly ``stripped_vector`` in that mode.
+    """
     base = scored.select(
         F.col("vector").alias("__bv"), F.col("version").alias("__bver"), "base_score", "base_severity")
     temporal = scored.select(
@@ -73,16 +75,24 @@ def score(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return out.drop("__bv", "__bver", "__tv", "__tver")
 
 
-def full_report(snapshot: DataFrame, mitre_flat: DataFrame, feed_rows: DataFrame,
-                policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full report: catalog, feeds, rule outputs and scores, one row per CVE id.
+def score(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """``df`` with its vectors scored; reads it twice."""
+    return with_scores(df, scored_vectors(df))
+
+
+def score_report(enriched: DataFrame, narrow: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The enriched catalog with rule outputs and scores, one row per CVE id.
 
-    The ruled table is materialized once before scoring, which reads it
-    three times (two vector projections and the join back).
+    ``narrow`` has the same rows with only the columns that the rules read. The
+    vectors are scored from it and written first, so the catalog texts are
+    neither stored before scoring nor read for it, and the size of the written
+    scores tells Spark whether to broadcast them.
     """
-    enriched = catalog.enrich_with_feeds(snapshot, mitre_flat, feed_rows, policy)
-    scored = score(materialize(apply_rules(enriched, policy)), policy)
-    return scored.select(*FULL_COLUMNS)
+    spark = enriched.sparkSession
+    scored = scored_vectors(apply_rules(narrow, policy))
+    folder = run_folder(spark, "scores")
+    scored.write.parquet(folder)
+    return with_scores(apply_rules(enriched, policy), spark.read.schema(scored.schema).parquet(folder))
 
 
 def triage_view(report: DataFrame) -> DataFrame:
