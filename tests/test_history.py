@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from vulnlens.operators import snapshot as snap
+from vulnlens.sources import checkouts
 from vulnlens.sources.checkouts import land_poc_checkout, land_record_checkout
 from vulnlens.sources.landed import read_landed
 
@@ -51,3 +53,19 @@ def test_checkout_files_are_landed_as_they_are(spark):
     assert rows.where(F.col("modified_at").isNull()).count() == 0
     assert {r.path: r.content for r in land_poc_checkout(spark, root).where("path != '2024/bad.json'").collect()} == {
         p: c.decode() for p, c in files.items() if p != "2024/bad.json"}
+
+
+def test_a_checkout_is_listed_folder_by_folder(tmp_path):
+    """So that a task's memory depends on the largest folder, not on the whole checkout."""
+    for i in range(40):
+        (tmp_path / f"{i % 8}xxx" / "in").mkdir(parents=True, exist_ok=True)
+        (tmp_path / f"{i % 8}xxx" / "in" / f"{i}.json").write_text("")
+    held = []
+
+    class Watched:
+        def get_file_info(self, selector):
+            held.append(fs.LocalFileSystem().get_file_info(selector))
+            return held[-1]
+
+    paths = [path for path, _ in checkouts._files_below(Watched(), str(tmp_path))]
+    assert sorted(paths) == sorted(str(p) for p in tmp_path.rglob("*.json")) and max(map(len, held)) == 8

@@ -6,6 +6,7 @@ or an underscore, so the tasks list and read the folders themselves.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,10 +18,23 @@ from vulnlens.sources.files import bounded_batches, locate
 
 _LISTED = pa.schema([("path", pa.string()), ("modified_at", pa.timestamp("us"))])
 _READ = pa.schema([("path", pa.string()), ("content", pa.binary()), ("modified_at", pa.timestamp("us"))])
+# A task holds a batch several times over while it is handed on.
+_BATCH_BYTES = 2 << 20
 
 
-def _files(system: fs.FileSystem, folder: str, recursive: bool) -> list[fs.FileInfo]:
-    return system.get_file_info(fs.FileSelector(folder, recursive=recursive))
+def _entries(system: fs.FileSystem, folder: str) -> list[fs.FileInfo]:
+    return system.get_file_info(fs.FileSelector(folder))
+
+
+def _files_below(system: fs.FileSystem, folder: str) -> Iterator[tuple[str, dt.datetime]]:
+    """Path and time of every file below ``folder``; holds the entries of one folder at a time."""
+    waiting = [folder]
+    while waiting:
+        for entry in _entries(system, waiting.pop()):
+            if entry.type == fs.FileType.Directory:
+                waiting.append(entry.path)
+            elif entry.type == fs.FileType.File:
+                yield entry.path, entry.mtime.replace(tzinfo=None)
 
 
 def land_record_checkout(spark: SparkSession, root: str) -> DataFrame:
@@ -32,17 +46,16 @@ def land_record_checkout(spark: SparkSession, root: str) -> DataFrame:
     """
     root = root.rstrip("/")
     system, top = locate(root)
-    entries = _files(system, top, recursive=False)
-    inner = [e for folder in entries if folder.type == fs.FileType.Directory for e in _files(system, folder.path, recursive=False)]
+    entries = _entries(system, top)
+    inner = [e for folder in entries if folder.type == fs.FileType.Directory for e in _entries(system, folder.path)]
     starts = [(e.path, e.type == fs.FileType.Directory, e.mtime) for e in [*entries, *inner] if e.type == fs.FileType.File or e in inner]
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, _ = locate(root)
         for batch in batches:
             for path, is_folder, modified in zip(*(batch[c].to_pylist() for c in ("path", "is_folder", "modified_at"))):
-                found = [(e.path, e.mtime.replace(tzinfo=None)) for e in _files(system, path, recursive=True) if e.type == fs.FileType.File] \
-                    if is_folder else [(path, modified)]
-                yield from bounded_batches(iter(found), _LISTED)
+                found = _files_below(system, path) if is_folder else iter([(path, modified)])
+                yield from bounded_batches(found, _LISTED, _BATCH_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, top = locate(root)
@@ -53,7 +66,7 @@ def land_record_checkout(spark: SparkSession, root: str) -> DataFrame:
                     with system.open_input_stream(path, compression=None) as file:
                         yield path[len(top) + 1:], file.read(), modified
 
-        return bounded_batches(rows(), _READ)
+        return bounded_batches(rows(), _READ, _BATCH_BYTES)
 
     folders = spark.createDataFrame([(p, d, m.replace(tzinfo=None)) for p, d, m in starts], "path string, is_folder boolean, modified_at timestamp_ntz")
     paths = folders.repartition(max(1, min(len(starts), 1000)), "path").mapInArrow(listed, "path string, modified_at timestamp_ntz")
