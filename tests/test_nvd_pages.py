@@ -53,3 +53,13 @@ def test_a_page_stored_twice_or_cut_off_fails(spark, tmp_path):
     (page.parent / "again.json").write_text(page.read_text()[:50])
     with pytest.raises(Exception, match="MALFORMED|alformed"):
         land_nvd_pages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+
+def test_a_page_without_its_records_lands_nothing(spark, tmp_path):
+    write_page(tmp_path / "in", FULL, 0, [], 2)
+    with pytest.raises(RuntimeError, match="record 0 expected, 2 found"):
+        land_nvd_pages(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    # A pull of a day without changes has one empty page.
+    write_page(tmp_path / "quiet", DELTA, 0, [], 0)
+    write_page(tmp_path / "quiet", FULL, 0, ["A"], 1)
+    assert [r.cve_id for r in land_nvd_pages(spark, str(tmp_path / "quiet"), str(tmp_path / "out")).collect()] == ["A"]
